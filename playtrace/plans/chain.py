@@ -32,15 +32,35 @@ class SegmentChain:
     lookup (see :mod:`playtrace.sources.lookup`).
     """
 
-    lines: DataFrame
-    lookup: DataFrame
+    lines: DataFrame | None
+    lookup: DataFrame | None
     profile: Profile = DEFAULT
     cut: Callable[[DataFrame], DataFrame] | None = None
     _overrides: dict = field(default_factory=dict, repr=False)
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    @classmethod
+    def from_records(cls, records: DataFrame, profile: Profile = DEFAULT) -> "SegmentChain":
+        """A chain that starts at already attributed records."""
+        chain = cls(None, None, profile)
+        chain._overrides["records"] = records
+        return chain
+
+    @classmethod
+    def from_events(cls, events: DataFrame, team_instances: DataFrame, profile: Profile = DEFAULT) -> "SegmentChain":
+        """A chain that starts at valid events and a known set of team instances."""
+        chain = cls(None, None, profile)
+        chain._overrides.update(events=events, team_instances=team_instances)
+        return chain
+
+    def checkpoint(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` with the chain's lineage cut (a reliable checkpoint by default)."""
         return (self.cut or cut_lineage)(df)
 
+    def pin(self, name: str) -> DataFrame:
+        """Materialise one stage and let every later stage read the copy."""
+        self._overrides[name] = self.checkpoint(getattr(self, name))
+        return self._overrides[name]
+
     def _get(self, name: str, build):
         if name not in self._overrides:
             self._overrides[name] = build()
@@ -87,12 +107,12 @@ class SegmentChain:
     def transitions(self) -> DataFrame:
         return self._get(
             "transitions",
-            lambda: self._cut(teams.team_transitions(self.events, self.team_instances, self.profile)),
+            lambda: self.checkpoint(teams.team_transitions(self.events, self.team_instances, self.profile)),
         )
 
     @property
     def intervals(self) -> DataFrame:
-        return self._get("intervals", lambda: self._cut(teams.team_intervals(self.transitions, self.profile)))
+        return self._get("intervals", lambda: self.checkpoint(teams.team_intervals(self.transitions, self.profile)))
 
     @property
     def tagged(self) -> DataFrame:
@@ -174,8 +194,8 @@ class SegmentChain:
         Cuts go to the session's reliable checkpoint folder, so a lost executor
         never forces re-parsing the log, and each output is a short plan.
         """
-        self._overrides["records"] = self._cut(self.records)
+        self.pin("records")
         for name in ("events", "team_instances", "transitions", "intervals", "tagged", "grade_events", "team_events"):
             self._overrides.pop(name, None)
-        self._overrides["tagged"] = self._cut(self.tagged)
+        self.pin("tagged")
         return self

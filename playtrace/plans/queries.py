@@ -16,13 +16,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import actors, parse, reports, segments
+from ..operators import actors, graph, parse, reports, segments
 from ..operators.parse import EVENT_COLUMNS, PARSED_COLUMNS
 from ..profile import DEFAULT, LITERAL_PROFILE, Profile
 from ..sources.logs import read_log_table
 from ..sources.lookup import read_lookup_table
 from ..sources.store import read_segments as read_segment_store
+from . import pipeline
 from .chain import SegmentChain
+from .workspace import new_run_folder
 
 SEGMENT_COLUMNS = ["role", "segment_no", "mark", "seqs"]
 RECORD_COLUMNS = actors.RECORD_COLUMNS
@@ -241,3 +243,38 @@ def approx_segment_size_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def reject_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reject_dump_lines(load_chain(spark, tables_dir).records)
+
+
+def team_companion_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = load_chain(spark, tables_dir)
+    return graph.companion_components(c.transitions, c.checkpoint)
+
+
+# -- whole-job runs ---------------------------------------------------------------
+
+def _segment_log(spark: SparkSession, tables_dir: str, profile: Profile) -> DataFrame:
+    lines = read_log_table(spark, table_path(tables_dir, "game_log"))
+    lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"), profile)
+    out = new_run_folder(spark, "segment-log")
+    return pipeline.segment_log(lines, lookup, out, profile).segments
+
+
+def segment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _segment_log(spark, tables_dir, DEFAULT)
+
+
+def segment_log_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _segment_log(spark, tables_dir, LITERAL_PROFILE)
+
+
+def log_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_log_table(spark, table_path(tables_dir, "game_log"))
+    lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"))
+    return pipeline.log_to_events(lines, lookup, new_run_folder(spark, "log-to-events"))
+
+
+def reject_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_log_table(spark, table_path(tables_dir, "game_log"))
+    lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"))
+    dumps, _ = pipeline.reject_audit(lines, lookup, new_run_folder(spark, "reject-audit"))
+    return dumps
