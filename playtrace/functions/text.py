@@ -73,6 +73,15 @@ def digits_after(col: Column | str, key: str) -> Column:
     return nullif_empty(F.regexp_extract(c, re.escape(key) + "=([0-9]{7,12})", 1))
 
 
+def _part(t: Column, start: int, length: int) -> Column:
+    return F.substring(t, start, length).cast("int")
+
+
+def _carried_day(t: Column) -> Column:
+    """The date of a ``yyyy-MM-dd`` prefix with out-of-range fields carried over."""
+    return F.date_add(F.add_months(F.make_date(_part(t, 1, 4), F.lit(1), F.lit(1)), _part(t, 6, 2) - 1), _part(t, 9, 2) - 1)
+
+
 def epoch_millis(ts_text: Column | str) -> Column:
     """Milliseconds since the epoch of a ``yyyy-MM-dd HH:mm:ss`` wall-clock time in UTC.
 
@@ -82,26 +91,29 @@ def epoch_millis(ts_text: Column | str) -> Column:
     arithmetic is done on whole days and seconds and never consults a time zone.
     """
     t = F.col(ts_text) if isinstance(ts_text, str) else ts_text
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
-
-    day = F.date_add(F.add_months(F.make_date(part(1, 4), F.lit(1), F.lit(1)), part(6, 2) - 1), part(9, 2) - 1)
     seconds = (
-        F.unix_date(day).cast("long") * 86400
-        + part(12, 2).cast("long") * 3600
-        + part(15, 2).cast("long") * 60
-        + part(18, 2).cast("long")
+        F.unix_date(_carried_day(t)).cast("long") * 86400
+        + _part(t, 12, 2).cast("long") * 3600
+        + _part(t, 15, 2).cast("long") * 60
+        + _part(t, 18, 2).cast("long")
     )
     return F.when(t.isNotNull(), seconds * 1000)
 
 
 def is_calendar_time(ts_text: Column | str) -> Column:
-    """True when a ``yyyy-MM-dd HH:mm:ss`` text names a real calendar time."""
+    """True when a ``yyyy-MM-dd HH:mm:ss`` text names a real calendar time.
+
+    Plain arithmetic, no date parsing: the fields name a real date exactly when
+    carrying them over from January 1 lands on the same month and day.
+    """
     t = F.col(ts_text) if isinstance(ts_text, str) else ts_text
+    month, day = _part(t, 6, 2), _part(t, 9, 2)
+    carried = _carried_day(t)
     return (
-        F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
-        & (F.substring(t, 12, 2).cast("int") < 24)
-        & (F.substring(t, 15, 2).cast("int") < 60)
-        & (F.substring(t, 18, 2).cast("int") < 60)
+        month.between(1, 12)
+        & (F.month(carried) == month)
+        & (F.dayofmonth(carried) == day)
+        & (_part(t, 12, 2) < 24)
+        & (_part(t, 15, 2) < 60)
+        & (_part(t, 18, 2) < 60)
     )

@@ -11,6 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
+from ..plans.workspace import cut_lineage
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input read as fewer partitions than the cluster has cores.
+
+    A log stored as a few large row groups scans as a few tasks, and parsing is
+    the costly per-line step. Such an input is dealt round-robin to at least
+    ``min_partitions`` (default: the default parallelism) and checkpointed, so
+    that filters on parsed fields cannot be pushed back into the narrow scan. A
+    large input already scans as many splits and is returned unchanged.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return cut_lineage(df.repartition(n))
 
 
 def log_lines(raw: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -26,9 +42,10 @@ def read_log_lines(spark: SparkSession, path: str, recursive: bool = True) -> Da
     log never passes through one task.
     """
     raw = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
-    return raw.select(F.monotonically_increasing_id().alias("line_id"), trim_control(F.col("value")).alias("line"))
+    numbered = raw.select(F.monotonically_increasing_id().alias("line_id"), F.col("value"))
+    return spread(numbered).select("line_id", trim_control(F.col("value")).alias("line"))
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of raw lines (``line_id, line``, more columns ignored) and trim them."""
-    return log_lines(spark.read.parquet(path).select("line_id", "line"))
+    return log_lines(spread(spark.read.parquet(path).select("line_id", "line")))
