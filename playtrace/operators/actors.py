@@ -35,69 +35,55 @@ RECORD_COLUMNS = [
     "line_id", "slot", "role", "role_err", "line", "ts_text", "code", "payload", "ts_err", "code_err", "payload_err",
 ]
 
-_CAND = "struct<slot:int,candidate:string,cand_err:int>"
-
-
-def _cand(slot: int, candidate: Column | None, err: int | None) -> Column:
-    return F.struct(
-        F.lit(slot).alias("slot"),
-        (candidate if candidate is not None else F.lit(None).cast("string")).alias("candidate"),
-        F.lit(err).cast("int").alias("cand_err"),
-    )
-
-
-def _one(candidate: Column, err: int) -> Column:
-    """One candidate, or the rule's error when there is none."""
-    return F.array(
-        F.when(candidate.isNotNull(), _cand(0, candidate, None)).otherwise(_cand(0, None, err))
-    )
-
-
-def _rule_candidates(profile: Profile) -> Column:
-    """Per-code rules, as an array of candidate structs, for codes absent from the lookup.
-
-    Reads the projected columns ``_fields`` (payload fields), ``_pieces`` (the
-    line split on ``[``, item lines only) and ``_tokens`` (the payload split on
-    single spaces, mail lines only).
+def _rule_columns(profile: Profile) -> tuple[Column, Column, Column]:
+    """Per-code rules for codes absent from the lookup, as three scalar columns.
+
+    Returns ``(first, second, error)``: the candidate of slot 0 (null when the
+    rule fails), the candidate of slot 1 (only a sale between two players has
+    one) and the error code the rule raises when slot 0 has no candidate. Reads
+    the projected columns ``_fields`` (payload fields), ``_pieces`` (the line
+    split on ``[``, item lines only) and ``_tokens`` (the payload split on single
+    spaces, mail lines only). Scalar columns keep the generated code small.
     """
     fields = F.col("_fields")
     n_fields = F.size(fields)
-    first, second = F.get(fields, 0), F.get(fields, 1)
+    field0, field1 = F.get(fields, 0), F.get(fields, 1)
     pieces = F.size(F.col("_pieces"))
     tokens = F.col("_tokens")
     code, channel = F.col("code"), F.col("channel")
 
-    item = F.when((pieces == 5) & (n_fields >= 1), first).when((pieces != 5) & (n_fields >= 3), second)
+    item = F.when((pieces == 5) & (n_fields >= 1), field0).when((pieces != 5) & (n_fields >= 3), field1)
     mail = F.when(F.size(tokens) >= 3, F.get(tokens, 1))
+    none = F.lit(None).cast("string")
 
     if profile.literal:
         # The original compares the channel together with its "INFO|" prefix, so
         # neither sale code ever finds an actor.
-        sale = F.array(_cand(0, None, ERR_SALE_RULE))
-        trade_sale = F.array(_cand(0, None, ERR_TRADE_SALE_RULE))
+        sale, trade_first, trade_second = none, none, none
     else:
-        sale = _one(
-            F.when(channel == "SALE", digits_after("payload", "PlayerId")).when(channel == "PLAYER", first),
-            ERR_SALE_RULE,
-        )
+        sale = F.when(channel == "SALE", digits_after("payload", "PlayerId")).when(channel == "PLAYER", field0)
         seller, buyer = digits_after("payload", "SellerId"), digits_after("payload", "BuyerId")
-        trade_sale = (
-            F.when(
-                (channel == "SALE") & seller.isNotNull() & buyer.isNotNull(),
-                F.array(_cand(0, seller, None), _cand(1, buyer, None)),
-            )
-            .when((channel == "PLAYER") & first.isNotNull(), F.array(_cand(0, first, None)))
-            .otherwise(F.array(_cand(0, None, ERR_TRADE_SALE_RULE)))
-        )
-
-    return (
-        F.when(code == profile.item_code, _one(item, ERR_ITEM_RULE))
-        .when(code == profile.shop_code, _one(digits_after("payload", "playerId"), ERR_SHOP_RULE))
-        .when(code == profile.mail_code, _one(mail, ERR_MAIL_RULE))
+        both = (channel == "SALE") & seller.isNotNull() & buyer.isNotNull()
+        trade_first = F.when(both, seller).when(channel == "PLAYER", field0)
+        trade_second = F.when(both, buyer)
+
+    first = (
+        F.when(code == profile.item_code, item)
+        .when(code == profile.shop_code, digits_after("payload", "playerId"))
+        .when(code == profile.mail_code, mail)
         .when(code == profile.sale_code, sale)
-        .when(code == profile.trade_sale_code, trade_sale)
-        .otherwise(F.array(_cand(0, None, ERR_UNEXPECTED)))
+        .when(code == profile.trade_sale_code, trade_first)
+    )
+    second = F.when(code == profile.trade_sale_code, trade_second)
+    error = (
+        F.when(code == profile.item_code, F.lit(ERR_ITEM_RULE))
+        .when(code == profile.shop_code, F.lit(ERR_SHOP_RULE))
+        .when(code == profile.mail_code, F.lit(ERR_MAIL_RULE))
+        .when(code == profile.sale_code, F.lit(ERR_SALE_RULE))
+        .when(code == profile.trade_sale_code, F.lit(ERR_TRADE_SALE_RULE))
+        .otherwise(F.lit(ERR_UNEXPECTED))
     )
+    return first, second, error
 
 
 def lookup_slots(lookup: DataFrame) -> DataFrame:
@@ -139,22 +125,29 @@ def candidates(parsed: DataFrame, lookup: DataFrame, profile: Profile = DEFAULT)
         drop_trailing_empty("_pparts", "line").alias("_pieces"),
         drop_trailing_empty("_tparts", "payload").alias("_tokens"),
     )
-    field = F.get(F.col("_fields"), F.col("field_index"))
-    from_lookup = F.array(
-        F.when(field.isNotNull(), _cand(0, field, None)).otherwise(_cand(0, None, ERR_FIELD_MISSING))
-    )
     source = (
         F.when(~attributable, F.lit(SOURCE_DEPENDENT))
         .when(F.col("field_index").isNotNull(), F.lit(SOURCE_LOOKUP))
         .otherwise(F.lit(SOURCE_RULE))
     )
-    cands = (
-        F.when(~attributable, F.array(_cand(0, None, ERR_DEPENDENT)))
+    rule_first, rule_second, rule_error = _rule_columns(profile)
+    from_lookup = F.get(F.col("_fields"), F.col("field_index"))
+    chosen = split.select(
+        *base, source.alias("source"), "field_index", "_lookup_slot",
+        F.when(~attributable, F.lit(None).cast("string"))
         .when(F.col("field_index").isNotNull(), from_lookup)
-        .otherwise(_rule_candidates(profile))
-        .cast(f"array<{_CAND}>")
+        .otherwise(rule_first).alias("_first"),
+        F.when(attributable & F.col("field_index").isNull(), rule_second).alias("_second"),
+        F.when(~attributable, F.lit(ERR_DEPENDENT))
+        .when(F.col("field_index").isNotNull(), F.lit(ERR_FIELD_MISSING))
+        .otherwise(rule_error).alias("_error"),
     )
-    exploded = split.select(*base, source.alias("source"), "field_index", "_lookup_slot", F.inline(cands))
+    slot0 = F.struct(F.lit(0).alias("slot"), F.col("_first").alias("candidate"),
+                     F.when(F.col("_first").isNull(), F.col("_error")).cast("int").alias("cand_err"))
+    slot1 = F.struct(F.lit(1).alias("slot"), F.col("_second").alias("candidate"),
+                     F.lit(None).cast("int").alias("cand_err"))
+    cands = F.when(F.col("_second").isNotNull(), F.array(slot0, slot1)).otherwise(F.array(slot0))
+    exploded = chosen.select(*base, "source", "field_index", "_lookup_slot", F.inline(cands))
     # A lookup row keeps the slot of its lookup position; rule rows keep their own.
     return exploded.select(
         *base,
