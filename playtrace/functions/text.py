@@ -12,14 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of a line or field: code points 0x00-0x20
-# (space, tab, carriage return and the other control characters). Spark's own
-# trim only removes spaces.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# (space, tab, carriage return and the other control characters). Spark's trim
+# removes only spaces unless it is given the set of characters to strip.
+_EDGE_CONTROL = "".join(chr(c) for c in range(0x21))
 
 
 def trim_control(col: Column | str) -> Column:
-    """Strip every leading and trailing character at or below U+0020."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_CONTROL, "")
+    """Strip every leading and trailing character at or below U+0020.
+
+    A character-set trim, not a regular expression: it stays cheap wherever the
+    optimizer copies the expression (for example into a pushed-down filter).
+    """
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(_EDGE_CONTROL))
 
 
 def split_parts(col: Column | str, separator: str) -> Column:
@@ -74,7 +78,8 @@ def digits_after(col: Column | str, key: str) -> Column:
 
 
 def _part(t: Column, start: int, length: int) -> Column:
-    return F.substring(t, start, length).cast("int")
+    # Null, not an error, for text that is not a number.
+    return F.substring(t, start, length).try_cast("int")
 
 
 def _carried_day(t: Column) -> Column:

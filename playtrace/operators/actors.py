@@ -43,7 +43,9 @@ def _rule_columns(profile: Profile) -> tuple[Column, Column, Column]:
     one) and the error code the rule raises when slot 0 has no candidate. Reads
     the projected columns ``_fields`` (payload fields), ``_pieces`` (the line
     split on ``[``, item lines only) and ``_tokens`` (the payload split on single
-    spaces, mail lines only). Scalar columns keep the generated code small.
+    spaces, mail lines only) and the ids after ``key=`` (``_player``,
+    ``_seller``, ``_buyer``, ``_shopper``), each extracted once per row of its
+    own code. Scalar columns keep the generated code small.
     """
     fields = F.col("_fields")
     n_fields = F.size(fields)
@@ -61,15 +63,15 @@ def _rule_columns(profile: Profile) -> tuple[Column, Column, Column]:
         # neither sale code ever finds an actor.
         sale, trade_first, trade_second = none, none, none
     else:
-        sale = F.when(channel == "SALE", digits_after("payload", "PlayerId")).when(channel == "PLAYER", field0)
-        seller, buyer = digits_after("payload", "SellerId"), digits_after("payload", "BuyerId")
+        sale = F.when(channel == "SALE", F.col("_player")).when(channel == "PLAYER", field0)
+        seller, buyer = F.col("_seller"), F.col("_buyer")
         both = (channel == "SALE") & seller.isNotNull() & buyer.isNotNull()
         trade_first = F.when(both, seller).when(channel == "PLAYER", field0)
         trade_second = F.when(both, buyer)
 
     first = (
         F.when(code == profile.item_code, item)
-        .when(code == profile.shop_code, digits_after("payload", "playerId"))
+        .when(code == profile.shop_code, F.col("_shopper"))
         .when(code == profile.mail_code, mail)
         .when(code == profile.sale_code, sale)
         .when(code == profile.trade_sale_code, trade_first)
@@ -86,6 +88,21 @@ def _rule_columns(profile: Profile) -> tuple[Column, Column, Column]:
     return first, second, error
 
 
+_KEY_ID_COLUMNS = ["_player", "_seller", "_buyer", "_shopper"]
+
+
+def _key_ids(by_rule: Column, profile: Profile) -> list[Column]:
+    """The ``key=`` ids the rules read, extracted only on the lines of their code."""
+    code, sale = F.col("code"), F.col("channel") == "SALE"
+    trade = by_rule & (code == profile.trade_sale_code) & sale
+    return [
+        F.when(by_rule & (code == profile.sale_code) & sale, digits_after("payload", "PlayerId")).alias("_player"),
+        F.when(trade, digits_after("payload", "SellerId")).alias("_seller"),
+        F.when(trade, digits_after("payload", "BuyerId")).alias("_buyer"),
+        F.when(by_rule & (code == profile.shop_code), digits_after("payload", "playerId")).alias("_shopper"),
+    ]
+
+
 def lookup_slots(lookup: DataFrame) -> DataFrame:
     """Number each code's lookup rows 0, 1, ... by ascending position."""
     w = Window.partitionBy("code").orderBy("field_index")
@@ -118,9 +135,10 @@ def candidates(parsed: DataFrame, lookup: DataFrame, profile: Profile = DEFAULT)
         F.when(attributable, split_parts("payload", profile.field_separator)).alias("_fparts"),
         F.when(by_rule & (F.col("code") == profile.item_code), split_parts("line", "[")).alias("_pparts"),
         F.when(by_rule & (F.col("code") == profile.mail_code), split_parts("payload", " ")).alias("_tparts"),
+        *_key_ids(by_rule, profile),
     )
     split = raw.select(
-        *base, "field_index", "_lookup_slot",
+        *base, "field_index", "_lookup_slot", *_KEY_ID_COLUMNS,
         drop_trailing_empty("_fparts", "payload").alias("_fields"),
         drop_trailing_empty("_pparts", "line").alias("_pieces"),
         drop_trailing_empty("_tparts", "payload").alias("_tokens"),

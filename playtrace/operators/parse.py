@@ -35,6 +35,9 @@ PARSED_COLUMNS = ["line_id", "line", "ts_text", "code", "channel", "payload", "t
 EVENT_COLUMNS = ["role", "ts_ms", "code", "payload", "line_id", "slot"]
 
 
+_TIMESTAMP_WIDTH = len("yyyy-MM-dd HH:mm:ss")
+
+
 def _timestamp_pattern(profile: Profile) -> str:
     year = "[0-9]{4}" if profile.year is None else f"{profile.year:04d}"
     return "^" + year + r"-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -45,11 +48,17 @@ def timestamp_text(line: Column, profile: Profile) -> Column:
 
     Intended semantics also require a real calendar time; literal semantics take
     any digits, as they are later read leniently.
+
+    The pattern has a fixed width, so the text is the line's first 19 characters
+    once one ``rlike`` has matched; the calendar check reads plain substrings.
+    Later filters on the parsed columns are pushed below this projection with
+    the expression copied into them, so it must stay small and regex-light.
     """
-    raw = nullif_empty(F.regexp_extract(line, _timestamp_pattern(profile), 0))
-    if profile.literal:
-        return raw
-    return F.when(is_calendar_time(raw), raw)
+    head = F.substring(line, 1, _TIMESTAMP_WIDTH)
+    ok = line.rlike(_timestamp_pattern(profile))
+    if not profile.literal:
+        ok = ok & F.coalesce(is_calendar_time(head), F.lit(False))
+    return F.when(ok, head)
 
 
 def parse_log(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
@@ -61,7 +70,8 @@ def parse_log(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     """
     t = F.col("line")
     header = nullif_empty(F.regexp_extract(t, _HEADER_WITH_PAYLOAD, 0))
-    # Drop trailing "]", keep what follows the last remaining "]", then trim.
+    # Drop trailing "]", keep what follows the last remaining "]", then trim
+    # (null when the line has no header).
     payload = trim_control(F.substring_index(F.regexp_replace(header, r"\]+\z", ""), "]", -1))
     parsed = lines.select(
         "line_id",
@@ -69,7 +79,7 @@ def parse_log(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
         timestamp_text(t, profile).alias("ts_text"),
         nullif_empty(F.regexp_extract(t, _HEADER, 1)).alias("code"),
         nullif_empty(F.regexp_extract(t, _CHANNEL, 1)).alias("channel"),
-        F.when(header.isNotNull(), payload).alias("payload"),
+        payload.alias("payload"),
     )
     return parsed.select(
         "*",

@@ -49,7 +49,8 @@ class SegmentChain:
     def from_events(cls, events: DataFrame, team_instances: DataFrame, profile: Profile = DEFAULT) -> "SegmentChain":
         """A chain that starts at valid events and a known set of team instances."""
         chain = cls(None, None, profile)
-        chain._overrides.update(events=events, team_instances=team_instances)
+        # Given events are the caller's to materialise; team instances come with them.
+        chain._overrides.update(events=events, team_instances=team_instances, events_pinned=True)
         return chain
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
@@ -105,10 +106,15 @@ class SegmentChain:
     # checkpointed so those stages do not re-derive them from the log.
     @property
     def transitions(self) -> DataFrame:
-        return self._get(
-            "transitions",
-            lambda: self.checkpoint(teams.team_transitions(self.events, self.team_instances, self.profile)),
-        )
+        def build() -> DataFrame:
+            # Team instances, transitions and tagging all read the events: derive them once.
+            if not self._overrides.get("events_pinned"):
+                self.pin("events")
+                self._overrides["events_pinned"] = True
+                self._overrides.pop("team_instances", None)
+            return self.checkpoint(teams.team_transitions(self.events, self.team_instances, self.profile))
+
+        return self._get("transitions", build)
 
     @property
     def intervals(self) -> DataFrame:
@@ -116,7 +122,11 @@ class SegmentChain:
 
     @property
     def tagged(self) -> DataFrame:
-        return self._get("tagged", lambda: teams.tag_team_scope(self.events, self.intervals, self.profile))
+        def build() -> DataFrame:
+            intervals = self.intervals  # first: building it pins the events read below
+            return teams.tag_team_scope(self.events, intervals, self.profile)
+
+        return self._get("tagged", build)
 
     @property
     def personal(self) -> DataFrame:

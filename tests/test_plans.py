@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from playtrace.plans import queries
+from playtrace.sources import logs
 
 CHECKED = ["validate_actors", "code_counts", "tag_team_scope", "grade_segments", "team_segments",
            "team_rosters", "busiest_actors", "actor_timelines", "read_segments"]
@@ -29,7 +30,10 @@ def test_windows_are_partitioned(spark, tables_small, name):
             assert "], [], [" not in line, line
 
 
-def test_scan_reads_only_needed_columns(spark, tables_small):
+def test_scan_reads_only_needed_columns(spark, tables_small, monkeypatch):
+    # A small log is spread and checkpointed before parsing, which hides the scan
+    # from the final plan; keep the scan in the plan to inspect what it reads.
+    monkeypatch.setattr(logs, "spread", lambda df, min_partitions=None: df)
     plan = plan_text(queries.code_counts(spark, tables_small))
     scans = [l for l in plan.splitlines() if "game_log" in l and "ReadSchema" in l]
     assert scans and all("log_file" not in s.split("ReadSchema")[1] for s in scans)
