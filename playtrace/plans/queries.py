@@ -109,7 +109,9 @@ def events_with_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def actor_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = load_chain(spark, tables_dir)
-    return segments.actor_timelines(c.events, c.profile).select(*EVENT_COLUMNS, "position")
+    # The running count reads its input twice (rows and per-slice totals): parse once.
+    events = c.pin("events")
+    return segments.actor_timelines(events, c.profile).select(*EVENT_COLUMNS, "position")
 
 
 # -- teams ------------------------------------------------------------------------
