@@ -207,5 +207,7 @@ class SegmentChain:
         self.pin("records")
         for name in ("events", "team_instances", "transitions", "intervals", "tagged", "grade_events", "team_events"):
             self._overrides.pop(name, None)
+        # Events are a filter of the materialised records: no second copy needed.
+        self._overrides["events_pinned"] = True
         self.pin("tagged")
         return self
