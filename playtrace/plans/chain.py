@@ -128,13 +128,21 @@ class SegmentChain:
 
         return self._get("tagged", build)
 
+    def _shared_tagged(self) -> DataFrame:
+        # The streams feed nested running aggregates, each reading its input
+        # twice (rows and per-slice totals): tag the events once.
+        if not self._overrides.get("tagged_pinned"):
+            self.pin("tagged")
+            self._overrides["tagged_pinned"] = True
+        return self.tagged
+
     @property
     def personal(self) -> DataFrame:
-        return teams.split_streams(self.tagged)[0]
+        return teams.split_streams(self._shared_tagged())[0]
 
     @property
     def team(self) -> DataFrame:
-        return teams.split_streams(self.tagged)[1]
+        return teams.split_streams(self._shared_tagged())[1]
 
     # -- segments -----------------------------------------------------------------
     @property
@@ -210,4 +218,5 @@ class SegmentChain:
         # Events are a filter of the materialised records: no second copy needed.
         self._overrides["events_pinned"] = True
         self.pin("tagged")
+        self._overrides["tagged_pinned"] = True
         return self
