@@ -42,3 +42,14 @@ def test_scan_reads_only_needed_columns(spark, tables_small, monkeypatch):
 def test_lookup_join_is_broadcast(spark, tables_small):
     plan = plan_text(queries.validate_actors(spark, tables_small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_stages_compile_without_fallback(spark, tables_small):
+    # When a stage's generated code exceeds the JVM method limit, Spark quietly
+    # runs it interpreted; with the fallback off that becomes an error.
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        for name in ("validate_actors", "valid_events", "tag_team_scope", "grade_segments"):
+            getattr(queries, name)(spark, tables_small).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
