@@ -249,7 +249,7 @@ def reject_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_companion_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = load_chain(spark, tables_dir)
-    return graph.companion_components(c.transitions, c.checkpoint)
+    return graph.companion_components(c.transitions)
 
 
 # -- whole-job runs ---------------------------------------------------------------

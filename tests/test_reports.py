@@ -45,7 +45,7 @@ def test_components_on_a_chain_of_instances(spark):
         [(r, "enter", 0, inst, i, 0) for i, (r, inst) in enumerate(pairs)],
         "role string, kind string, ts_ms long, instance_id string, line_id long, slot int",
     )
-    got = {r.role: (r.component, r.size) for r in graph.companion_components(transitions, cut_lineage).collect()}
+    got = {r.role: (r.component, r.size) for r in graph.companion_components(transitions).collect()}
     assert got == union_find_components(pairs)
 
 
