@@ -14,13 +14,13 @@ is left over is packed best-fit, longest first.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,30 +116,36 @@ def _fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300) -> np.ndar
     return x
 
 
-def pack_histogram(counts: np.ndarray) -> list[tuple[int, tuple[int, ...]]]:
+def pack_histogram(counts: np.ndarray, shares: tuple[float, ...] = (1.0, 0.95, 0.8, 0.5)) -> list[tuple[int, tuple[int, ...]]]:
     """``(repeats, lengths)`` of sequences that together hold ``counts[n]`` documents of each length ``n``.
 
-    ``len(counts) - 1`` is the length of a sequence.
+    ``len(counts) - 1`` is the length of a sequence. Patterns leave no gaps, but
+    what they take is missing when the rest is packed; so each of ``shares`` of the
+    fitted repeats is tried, and the packing with the fewest sequences is returned.
     """
     full = len(counts) - 1
-    left = counts.copy()
-    packed = [(int(left[full]), (full,))] if left[full] else []
-    left[full] = 0
-
-    lengths = np.flatnonzero(left)
+    lengths = np.flatnonzero(counts[:full])
     patterns = _patterns(lengths, full) if len(lengths) else np.zeros((0, 3), np.int64)
-    if len(patterns):
-        repeats = _fit(patterns, left)
-        for i in np.argsort(-repeats, kind="stable"):
-            pattern = tuple(int(n) for n in patterns[i] if n)
-            room = min(int(left[n]) // pattern.count(n) for n in pattern)
-            n = min(room, max(1, round(repeats[i])))
-            if n:
-                packed.append((n, pattern))
-                for length in pattern:
-                    left[length] -= n
-
-    # Best fit, longest first. Sequences with the same content are one entry.
+    below = np.append(counts[:full], 0)
+    repeats = _fit(patterns, below) if len(patterns) else np.zeros(0)
+    tried = [_round_and_fill(below.copy(), patterns, share * repeats) for share in shares]
+    whole = [(int(counts[full]), (full,))] if counts[full] else []
+    return whole + min(tried, key=lambda packed: sum(n for n, _ in packed))
+
+
+def _round_and_fill(left: np.ndarray, patterns: np.ndarray, repeats: np.ndarray) -> list[tuple[int, tuple[int, ...]]]:
+    """Repeat patterns as often as rounding and the documents allow, then pack the rest best-fit, longest first."""
+    full = len(left) - 1
+    packed = []
+    for i in np.argsort(-repeats, kind="stable"):
+        pattern = tuple(int(n) for n in patterns[i] if n)
+        n = min(min(int(left[n]) // pattern.count(n) for n in pattern), round(repeats[i]))
+        if n:
+            packed.append((n, pattern))
+            for length in pattern:
+                left[length] -= n
+
+    # Sequences with the same content are one entry.
     open_by_room: dict[int, list[tuple[int, tuple[int, ...]]]] = {}
     for length in np.flatnonzero(left)[::-1].tolist():
         waiting = int(left[length])

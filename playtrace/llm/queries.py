@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     costs = toxicity.character_model(docs)
     labels = table(spark, tables_dir, "labels").filter(fold("doc_id", 5) != 0).select("doc_id", "toxic")
     learned = toxicity.learn_terms(docs.select("doc_id", "text").join(labels, "doc_id"), costs)
-    return toxicity.score_toxicity(docs, costs, *learned).withColumn("held_out", fold("doc_id", 5) == 0)
+    return toxicity.score_toxicity(docs, costs, learned).withColumn("held_out", fold("doc_id", 5) == 0)
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

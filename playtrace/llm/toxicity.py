@@ -12,16 +12,16 @@ A term is a word or a word's beginning, so inflected forms count too.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.workspace import cut_lineage
 from .sampling import bounded_sample
 
 #: Letters that a character may stand for in disguised spelling.
@@ -128,15 +128,25 @@ def _tokens(text: str | None) -> set[str]:
     return tokens
 
 
-def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs: int = 5, most_terms: int = 50_000) -> tuple[dict[str, float], float]:
-    """Terms of toxic documents with their reliability, and the share of toxic documents.
+@dataclass
+class ToxicTerms:
+    """Terms with their reliability, what a text without any gets, and from where on a text counts as toxic."""
 
-    ``rows`` has ``doc_id, text, toxic``; about ``most`` of them are read. A term's
-    reliability is the share of toxic documents among those that have it, drawn
-    towards the overall share when they are few. Repeated texts count once.
+    reliability: dict[str, float]
+    floor: float
+    cut: float = 0.5
+
+
+def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs: int = 3, most_terms: int = 50_000) -> ToxicTerms:
+    """Learn from ``rows`` with ``doc_id, text, toxic``, of which about ``most`` are read.
+
+    A term's reliability is the share of toxic documents among those that have it,
+    drawn towards the overall share when they are few. Repeated texts count once.
+    A fifth of the rows is kept back to find the cut with the fewest errors.
     """
     labelled = rows.filter("toxic IS NOT NULL").select("doc_id", "text", "toxic")
-    sample = bounded_sample(labelled, most).dropDuplicates(["text"])
+    sample = cut_lineage(bounded_sample(labelled, most).dropDuplicates(["text"]))
+    kept_back = F.pmod(F.xxhash64(F.lit("cut"), "doc_id"), F.lit(5)) == 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Known(lambda token: _terms(token, costs))
@@ -147,39 +157,54 @@ def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs
                     counts.setdefault(term, [0, 0])[int(toxic == 1)] += 1
         yield pd.DataFrame([(t, a, b) for t, (a, b) in counts.items()], columns=["term", "clean", "toxic"])
 
-    totals = sample.mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(
+    totals = sample.filter(~kept_back).mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
     found = totals.filter((F.col("term") == "") | ((F.col("toxic") >= min_docs) & (F.col("toxic") > F.col("clean")))).orderBy(
         F.col("term") != "", F.desc(F.col("toxic") / (F.col("toxic") + F.col("clean") + min_docs)), "term"
     ).limit(most_terms + 1).collect()
     share = next(((r["toxic"] + 0.1) / (r["toxic"] + r["clean"] + 1) for r in found if r["term"] == ""), 0.1)
-    weight = 2.0
-    return {
-        r["term"]: (r["toxic"] + weight * share) / (r["toxic"] + r["clean"] + weight) for r in found if r["term"]
-    }, share
+    weight = 10.0
+    terms = ToxicTerms(
+        {r["term"]: (r["toxic"] + weight * share) / (r["toxic"] + r["clean"] + weight) for r in found if r["term"]},
+        floor=min(share, 0.5) / 2,
+    )
+    test = _raw_scores(sample.filter(kept_back).select("doc_id", "text", "toxic"), costs, terms, "toxic int").toPandas()
+    if test["toxic"].nunique() == 2:
+        terms.cut = _best_cut(test["raw"].to_numpy(), test["toxic"].to_numpy() == 1)
+    return terms
 
 
-def score_toxicity(
-    docs: DataFrame, costs: np.ndarray, terms: dict[str, float], share: float, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``doc_id, score, predicted`` for every row of ``docs``.
+def _best_cut(raw: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the widest gap between scores at which a cut makes the fewest errors."""
+    values = np.unique(np.concatenate((raw, [0.0, 1.0])))
+    middles = (values[1:] + values[:-1]) / 2
+    errors = [int((toxic != (raw >= cut)).sum()) for cut in middles]
+    return float(max(zip(-np.array(errors), np.diff(values), middles))[2])
 
-    The score is that of the most reliable toxic term in the text. A text without
-    any, or a null one, gets less than half the overall share of toxic documents.
-    Other columns are ignored.
-    """
+
+def _raw_scores(docs: DataFrame, costs: np.ndarray, terms: ToxicTerms, also: str = "") -> DataFrame:
+    """``doc_id``, the column that ``also`` declares, and ``raw``: the most reliable toxic term's reliability."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Known(lambda token: max((terms.get(t, 0.0) for t in _terms(token, costs)), default=0.0))
+        known = _Known(lambda token: max((terms.reliability.get(t, 0.0) for t in _terms(token, costs)), default=0.0))
         for batch in batches:
             best = [max(map(known.__getitem__, _tokens(text)), default=0.0) for text in batch["text"]]
-            score = np.maximum(np.array(best, float), min(share, 0.5) / 2)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "predicted": (score >= 0.5).astype(np.int32)})
+            yield batch.drop(columns="text").assign(raw=np.maximum(np.array(best, float), terms.floor))
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        run, "doc_id long, score double, predicted int"
-    )
+    return docs.mapInPandas(run, ", ".join(filter(None, ["doc_id long", also, "raw double"])))
+
+
+def score_toxicity(docs: DataFrame, costs: np.ndarray, terms: ToxicTerms, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, score, predicted`` for every row of ``docs``.
+
+    A text without any toxic term, or a null one, gets the lowest score. Other
+    columns are ignored.
+    """
+    rows = _raw_scores(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), costs, terms)
+    raw, cut = F.col("raw"), F.lit(terms.cut)
+    score = F.when(raw < cut, 0.5 * raw / cut).otherwise(0.5 + 0.5 * (raw - cut) / F.greatest(1 - cut, F.lit(1e-9)))
+    return rows.select("doc_id", score.alias("score"), (raw >= cut).cast("int").alias("predicted"))
 
 
 def detect_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,7 +213,7 @@ def detect_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
         labels.select("doc_id", "toxic"), "doc_id"
     )
-    return score_toxicity(docs, costs, *learn_terms(rows, costs), id_col, text_col)
+    return score_toxicity(docs, costs, learn_terms(rows, costs), id_col, text_col)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
