@@ -6,10 +6,12 @@ pair of one group from either forms a table key: ``n`` groups on each side give
 ``n * n`` keys, for ``2 * n`` groups' worth of minhashes.
 
 Documents that share a key are candidates. In each bucket all members are first
-compared with one of them, a different one in each bucket. That joins the bulk
-of every family of copies without comparing all its pairs. Members of a bucket
-that still belong to different families are then compared with each other, so
-no candidate pair is left undecided. Each comparison uses the full sets.
+compared with one of them, and with another one in other buckets. That joins the
+bulk of every family of copies without comparing all its pairs. What remains are
+pairs within a bucket but in different families. Most of these are settled by
+counting: shingles that no other remaining document has bound what two documents
+can share. The others are compared, so no candidate pair is left undecided. Each
+comparison uses the full sets.
 
 Documents with equal sets count as one from the start, so exact copies, however
 many, cost one row each.
@@ -34,6 +36,8 @@ _MINHASHES = 2 * GROUP * GROUPS
 #: Two bits of each minhash make a 64-bit sketch. Sets with a similarity of 0.8 differ in 6 of its bits on
 #: average; more than 22 happens to one pair in millions.
 SKETCH_DISTANCE = 22
+#: How many orders of the ids choose the members that speak for buckets.
+ORDERS = 16
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -151,10 +155,11 @@ def near_duplicates(
     keyed = measured.select("node", F.explode("keys").alias("key"))
     facts = measured.select("node", "n", "sketch")
 
-    # The member nearest to the key in bitwise distance speaks for its bucket: another one in each bucket.
+    # One member speaks for its bucket: the first in one of a few orders of the ids, which the key selects.
+    order = F.xxhash64(F.pmod("key", F.lit(ORDERS)))
     buckets = keyed.groupBy("key").agg(
-        F.min(F.col("node").bitwiseXOR(F.col("key"))).alias("first"), F.count(F.lit(1)).alias("size")
-    ).filter("size > 1").select("key", "size", F.col("first").bitwiseXOR(F.col("key")).alias("first"))
+        F.min(F.col("node").bitwiseXOR(order)).alias("first"), F.count(F.lit(1)).alias("size")
+    ).filter("size > 1").select("key", "size", F.col("first").bitwiseXOR(order).alias("first"))
     shared = staging.keep(keyed.join(buckets, "key"))
     sets = staging.keep(
         texts.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
@@ -186,9 +191,19 @@ def near_duplicates(
     )
     divided = members.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low < high")
     members = staging.keep(members.join(divided.select("key"), "key", "left_semi"))
-    others = members.toDF("key", "other", "other_n", "other_sketch", "other_family")
+    own = (
+        sets.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+        .select("id", F.explode("set").alias("shingle"))
+        .groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("node")).filter("docs = 1")
+        .groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    )
+    members = staging.keep(
+        members.join(own, "node", "left").select("key", "node", "n", "sketch", "family", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    )
+    others = members.toDF("key", "other", "other_n", "other_sketch", "other_family", "other_common")
+    can_reach = (100 + percent) * F.least("common", "other_common") >= percent * (F.col("n") + F.col("other_n"))
     rest = confirmed(
-        members.join(others, "key").filter((F.col("family") < F.col("other_family")) & close)
+        members.join(others, "key").filter((F.col("family") < F.col("other_family")) & close & can_reach)
         .select("node", "other").distinct()
     )
 
