@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,36 +32,48 @@ from ..plans.workspace import cut_lineage
 _LOOSE_SPACE = re.compile(r" \s")
 
 
-class _WordIds(dict):
-    """Token ids of words, as little-endian 32-bit integers, remembered up to a number of words."""
+def _little_endian(ids: list[int]) -> bytes:
+    data = array("I", ids)
+    if sys.byteorder == "big":
+        data.byteswap()
+    return data.tobytes()
 
-    def __init__(self, tokenizer, before: str, most: int = 600_000):
-        super().__init__()
-        self.tokenizer, self.before, self.most = tokenizer, before, most
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+class _Encoder:
+    """Token ids of texts, as little-endian 32-bit integers.
 
+    A word's ids do not depend on the words around it, so each word is tokenised
+    once and then remembered, up to a number of words.
+    """
 
-@lru_cache(maxsize=1)
-def _encoder(path: str):
-    from tokenizers import Tokenizer
+    def __init__(self, path: str, most: int = 1_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.most = most
+        self.known: dict[str, bytes] = {}
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    first, later = _WordIds(tokenizer, ""), _WordIds(tokenizer, " ")
+    def ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [_little_endian(one.ids) for one in encoded]
 
-    def encode(text: str) -> bytes:
-        if _LOOSE_SPACE.search(text):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split(" ")
-        return first[words[0]] + b"".join(map(later.__getitem__, words[1:]))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        # What stands before the first space, or a whole text with loose spaces, goes to the tokenizer as it is.
+        words = [[text] if _LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
+        heads = self.ids([w[0] for w in words])
+        tails = [w[1:] for w in words]
+        if len(self.known) > self.most:
+            self.known.clear()
+        new = list(set().union(*tails) - self.known.keys())
+        self.known.update(zip(new, self.ids([f" {word}" for word in new])))
+        return [head + b"".join(map(self.known.__getitem__, tail)) for head, tail in zip(heads, tails)]
 
-    return encode
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    return _Encoder(path)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,14 +87,15 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, length: int, id_
         encode = _encoder(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
-                total = len(ids) // 4
-                start, stop = 0, (total - 1) % length + 1
-                piece = 0
-                while start < total:
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
-                    piece, start, stop = piece + 1, stop, stop + length
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at : at + 256]
+                for doc_id, ids in zip(part["doc_id"], encode(list(part["text"]))):
+                    ids += end
+                    total = len(ids) // 4
+                    piece, start, stop = 0, 0, (total - 1) % length + 1
+                    while start < total:
+                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                        piece, start, stop = piece + 1, stop, stop + length
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
