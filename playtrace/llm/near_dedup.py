@@ -8,10 +8,10 @@ pair of one group from either forms a table key: ``n`` groups on each side give
 Documents that share a key are candidates. In each bucket all members are first
 compared with one of them, and with another one in other buckets. That joins the
 bulk of every family of copies without comparing all its pairs. What remains are
-pairs within a bucket but in different families. Most of these are settled by
-counting: shingles that no other remaining document has bound what two documents
-can share. The others are compared, so no candidate pair is left undecided. Each
-comparison uses the full sets.
+pairs within a bucket but in different families. Most of these are settled by a
+parity sketch, in which each shingle flips one bit: sets whose sketches differ in
+``d`` bits differ in ``d`` shingles at least. All others are compared, so no
+candidate pair is left undecided. Each comparison uses the full sets.
 
 Documents with equal sets count as one from the start, so exact copies, however
 many, cost one row each.
@@ -20,11 +20,11 @@ many, cost one row each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -33,9 +33,8 @@ from ..plans.workspace import Staging, cut_lineage
 #: Minhashes in a group, and groups on each side of a key.
 GROUP, GROUPS = 2, 8
 _MINHASHES = 2 * GROUP * GROUPS
-#: Two bits of each minhash make a 64-bit sketch. Sets with a similarity of 0.8 differ in 6 of its bits on
-#: average; more than 22 happens to one pair in millions.
-SKETCH_DISTANCE = 22
+#: 64-bit words in a parity sketch.
+SKETCH = 8
 #: How many orders of the ids choose the members that speak for buckets.
 ORDERS = 16
 
@@ -93,6 +92,11 @@ def table_keys(signature: np.ndarray) -> np.ndarray:
     return _mix(mixed[:GROUPS, None] * np.uint64(_BASE) + mixed[None, GROUPS:]).ravel()
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,13 +104,12 @@ def _signatures(words: int):
             for node, text in zip(batch["node"], batch["text"]):
                 found = shingle_set(text, words)
                 if not len(found):
-                    rows.append((node, 0, 0, 0, 0, None))
+                    rows.append((node, 0, 0, 0, None, None))
                     continue
                 signature = minhashes(found)
-                bits = int(sum(int(h & np.uint64(3)) << (2 * i) for i, h in enumerate(signature)))
                 rows.append((
                     node, len(found), _signed(int(found.sum())), _signed(int(np.bitwise_xor.reduce(_mix(found)))),
-                    _signed(bits), table_keys(signature).view(np.int64),
+                    parity_sketch(found), table_keys(signature).view(np.int64),
                 ))
             yield pd.DataFrame(rows, columns=["node", "n", "sum", "xor", "sketch", "keys"])
 
@@ -142,7 +145,7 @@ def near_duplicates(
     staging = Staging(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     signed = cut_lineage(
-        texts.mapInPandas(_signatures(words), "node long, n long, sum long, xor long, sketch long, keys array<long>")
+        texts.mapInPandas(_signatures(words), "node long, n long, sum long, xor long, sketch array<long>, keys array<long>")
     )
     linkable = signed.filter("n > 0 AND node IS NOT NULL")
 
@@ -166,9 +169,10 @@ def near_duplicates(
         .mapInPandas(_sets(words), "id long, set array<long>")
     )
     other_facts = facts.toDF("other", "other_n", "other_sketch")
+    differ = reduce(Column.__add__, [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH)])
     close = (
-        (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= SKETCH_DISTANCE)
-        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+        (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+        & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n")))
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -191,19 +195,9 @@ def near_duplicates(
     )
     divided = members.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low < high")
     members = staging.keep(members.join(divided.select("key"), "key", "left_semi"))
-    own = (
-        sets.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-        .select("id", F.explode("set").alias("shingle"))
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("node")).filter("docs = 1")
-        .groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    )
-    members = staging.keep(
-        members.join(own, "node", "left").select("key", "node", "n", "sketch", "family", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-    )
-    others = members.toDF("key", "other", "other_n", "other_sketch", "other_family", "other_common")
-    can_reach = (100 + percent) * F.least("common", "other_common") >= percent * (F.col("n") + F.col("other_n"))
+    others = members.toDF("key", "other", "other_n", "other_sketch", "other_family")
     rest = confirmed(
-        members.join(others, "key").filter((F.col("family") < F.col("other_family")) & close & can_reach)
+        members.join(others, "key").filter((F.col("family") < F.col("other_family")) & close)
         .select("node", "other").distinct()
     )
 

@@ -145,7 +145,8 @@ def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs
     A fifth of the rows is kept back to find the cut with the fewest errors.
     """
     labelled = rows.filter("toxic IS NOT NULL").select("doc_id", "text", "toxic")
-    sample = cut_lineage(bounded_sample(labelled, most).dropDuplicates(["text"]))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    sample = cut_lineage(bounded_sample(labelled, most).dropDuplicates(["text"]).repartition(tasks))
     kept_back = F.pmod(F.xxhash64(F.lit("cut"), "doc_id"), F.lit(5)) == 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
