@@ -61,12 +61,6 @@ def last_field(col: Column | str, separator: str) -> Column:
     return F.try_element_at(split_fields(col, separator), F.lit(-1))
 
 
-def field_at(col: Column | str, separator: str, index: int | Column) -> Column:
-    """0-based field of :func:`split_fields`, or null when out of range."""
-    idx = index if isinstance(index, Column) else F.lit(index)
-    return F.get(split_fields(col, separator), idx)
-
-
 def nullif_empty(col: Column) -> Column:
     return F.when(col != "", col)
 

@@ -8,11 +8,12 @@ team size) and the top-k of :func:`busiest_actors`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..profile import DEFAULT, Profile
-from .parse import ERR_DEPENDENT, ERR_UNEXPECTED
+from ..functions.text import epoch_millis
+from .parse import ERR_DEPENDENT, ERR_UNEXPECTED, events_with_code, timestamp_text
 
 DUMP_DEPENDENT = "role-dep"
 DUMP_UNEXPECTED = "role-unexp"
@@ -174,3 +175,62 @@ def approx_size_quantiles(sizes: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+def newcomer_retention(events: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+    """``cohort, day_no, newcomers, active, share`` for every day since each starting day.
+
+    A newcomer starts on the UTC date of the first map entry marked as a first
+    one. Days run up to the latest event of any actor, quiet ones included.
+    """
+    day = F.to_date(F.timestamp_millis("ts_ms"))
+    starts = (
+        events_with_code(events, profile.enter_code, profile).filter("is_first")
+        .groupBy("role").agg(F.min(day).alias("cohort"))
+    )
+    seen = (
+        events.select("role", day.alias("day")).distinct().join(starts, "role")
+        .select("cohort", F.date_diff("day", "cohort").alias("day_no")).filter("day_no >= 0")
+        .groupBy("cohort", "day_no").agg(F.count(F.lit(1)).alias("active"))
+    )
+    last = events.agg(F.max(day).alias("last"))
+    days = starts.groupBy("cohort").agg(F.count(F.lit(1)).alias("newcomers")).crossJoin(F.broadcast(last)).select(
+        "cohort", "newcomers", F.explode(F.sequence(F.lit(0), F.date_diff("last", "cohort"))).alias("day_no")
+    )
+    active = F.coalesce("active", F.lit(0))
+    return days.join(seen, ["cohort", "day_no"], "left").select(
+        "cohort", "day_no", "newcomers", active.alias("active"), (active / F.col("newcomers")).alias("share")
+    )
+
+
+def late_line_report(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+    """How late lines arrive, for each hour of log files.
+
+    ``lines`` has ``log_file`` and the trimmed ``line``. A line is late when its
+    own time lies before the hour that its file names, by the time between them.
+    Files that name no hour share one row with a null hour.
+    """
+    named = F.regexp_extract("log_file", r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2}/(?:[01][0-9]|2[0-3]))\.log$", 1)
+    hour = F.unix_millis(F.try_to_timestamp(named, F.lit("yyyy-MM-dd/HH")))
+    timed = lines.select(hour.alias("hour_ms"), timestamp_text(F.col("line"), profile).alias("ts_text")).select(
+        "hour_ms", F.col("ts_text").isNotNull().alias("timed"), (F.col("hour_ms") - epoch_millis("ts_text")).alias("delay")
+    )
+    # Delays are whole seconds and repeat, so counting them first leaves few rows for each hour to order.
+    counted = timed.groupBy("hour_ms", F.when(F.col("delay") > 0, F.col("delay")).alias("late_by")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("timed").alias("timed")
+    )
+    late = F.col("late_by").isNotNull()
+    up_to = Window.partitionBy("hour_ms").orderBy("late_by")
+    ranked = counted.select(
+        "*", F.sum(F.when(late, F.col("n"))).over(up_to).alias("reached"),
+        F.sum(F.when(late, F.col("n"))).over(Window.partitionBy("hour_ms")).alias("all_late"),
+    )
+
+    def reaching(percent: int):
+        return F.min(F.when(late & (100 * F.col("reached") >= percent * F.col("all_late")), F.col("late_by")))
+
+    return ranked.groupBy("hour_ms").agg(
+        F.sum("n").alias("lines"), F.sum("timed").alias("timed_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_lines"),
+        reaching(50).alias("median_late_ms"), reaching(99).alias("p99_late_ms"), F.max("late_by").alias("max_late_ms"),
+    )

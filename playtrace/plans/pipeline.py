@@ -6,8 +6,9 @@ output root:
 - ``personal/`` and ``team/``: segment JSON lines ``{role, mark, seqs}``;
 - ``code-counter/``: one text file of ``(code,count)`` lines, most frequent first;
 - ``invalid/role-dep/`` and ``invalid/role-unexp/``: the reject dumps;
+- ``report/``: the reject counts, a reject sample and the stage counts, as JSON lines.
 
-and reports the reject counts, a reject sample and the stage counts. Every
+The report is returned as well. Every
 output is published atomically and an existing one is kept, so running the job
 again after a stop completes exactly the missing outputs.
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ..operators import reports
 from ..operators.parse import EVENT_COLUMNS
 from ..profile import DEFAULT, Profile
-from ..sources.sinks import Publisher, write_code_counts, write_dump, write_segments, write_table
+from ..sources.sinks import Publisher, write_code_counts, write_dump, write_report, write_segments, write_table
 from .chain import STREAM_PERSONAL, STREAM_TEAM, SegmentChain
 
 log = logging.getLogger("playtrace")
@@ -37,6 +38,7 @@ CODE_COUNTS = "code-counter"
 ROLE_DEP = "invalid/role-dep"
 ROLE_UNEXP = "invalid/role-unexp"
 ALL_OUTPUTS = (PERSONAL, TEAM, CODE_COUNTS, ROLE_DEP, ROLE_UNEXP)
+REPORT_REJECTS, REPORT_SAMPLE, REPORT_STAGES = "report/reject-counts", "report/reject-sample", "report/stage-counts"
 EVENTS = "events"
 REJECTS = "rejects"
 
@@ -66,7 +68,11 @@ def _publish(pub: Publisher, report: RunReport, name: str, write) -> None:
 def _audit(chain: SegmentChain, pub: Publisher, report: RunReport, profile: Profile) -> None:
     """Reject counts, the reject sample and the two dumps."""
     report.reject_summary = chain.reject_summary().first()
-    report.reject_sample = reports.sample_rejects(chain.records, profile).collect()
+    sample = reports.sample_rejects(chain.records, profile)
+    report.reject_sample = sample.collect()
+    spark = pub.spark
+    pub.publish(REPORT_REJECTS, lambda folder: write_report(spark.createDataFrame([report.reject_summary]), folder))
+    pub.publish(REPORT_SAMPLE, lambda folder: write_report(spark.createDataFrame(report.reject_sample, sample.schema), folder))
     log.info("reject counts: %s", report.reject_summary)
     dumps = reports.reject_dump_lines(chain.records)
     for name, dump in ((ROLE_DEP, reports.DUMP_DEPENDENT), (ROLE_UNEXP, reports.DUMP_UNEXPECTED)):
@@ -105,6 +111,8 @@ def segment_log(
         _audit(chain, pub, report, profile)
     report.stage_counts = {r["stage"]: r["n"] for r in chain.stage_counts().collect()}
     log.info("stage counts: %s", report.stage_counts)
+    stages = spark.createDataFrame(list(report.stage_counts.items()), "stage string, n long")
+    pub.publish(REPORT_STAGES, lambda folder: write_report(stages, folder))
     pub.close()
     return SegmentLogResult(segments.select("stream", "role", "segment_no", "mark", "seqs"), report)
 

@@ -16,15 +16,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import trim_control
 from ..operators import actors, graph, parse, reports, segments
 from ..operators.parse import EVENT_COLUMNS, PARSED_COLUMNS
 from ..profile import DEFAULT, LITERAL_PROFILE, Profile
 from ..sources.logs import read_log_table
 from ..sources.lookup import read_lookup_table
+from ..sources.sinks import Publisher, write_code_counts, write_segments, write_table
 from ..sources.store import read_segments as read_segment_store
 from . import pipeline
 from .chain import SegmentChain
-from .workspace import new_run_folder
+from .workspace import cut_lineage, new_run_folder
 
 SEGMENT_COLUMNS = ["role", "segment_no", "mark", "seqs"]
 RECORD_COLUMNS = actors.RECORD_COLUMNS
@@ -41,6 +43,20 @@ def load_chain(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT)
     return SegmentChain(lines, lookup, profile)
 
 
+def _write(spark: SparkSession, run: str, output: str, write) -> None:
+    """Publish one output in a fresh run folder."""
+    publisher = Publisher(spark, new_run_folder(spark, run))
+    publisher.publish(output, write)
+    publisher.close()
+
+
+def _write_segments(segs: DataFrame, output: str) -> DataFrame:
+    """Write packed segments as JSON lines and return them."""
+    segs = cut_lineage(segs.select(*SEGMENT_COLUMNS))
+    _write(segs.sparkSession, "segments", output, lambda folder: write_segments(segs, folder))
+    return segs
+
+
 # -- sources -----------------------------------------------------------------------
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +68,10 @@ def read_actor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = spark.read.parquet(table_path(tables_dir, "segment_store"))
-    return read_segment_store(store).rows
+    """Stored events; unusable JSON lines are written to ``quarantine/`` in the run's folder."""
+    stored = read_segment_store(spark.read.parquet(table_path(tables_dir, "segment_store")))
+    _write(spark, "read-segments", "quarantine", lambda folder: write_table(stored.quarantine, folder))
+    return stored.rows
 
 
 # -- parsing and attribution -------------------------------------------------------
@@ -155,19 +173,19 @@ def team_segment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grade_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_chain(spark, tables_dir).grade_segments.select(*SEGMENT_COLUMNS)
+    return _write_segments(load_chain(spark, tables_dir).grade_segments, pipeline.PERSONAL)
 
 
 def grade_segments_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_chain(spark, tables_dir, LITERAL_PROFILE).grade_segments.select(*SEGMENT_COLUMNS)
+    return _write_segments(load_chain(spark, tables_dir, LITERAL_PROFILE).grade_segments, pipeline.PERSONAL)
 
 
 def team_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_chain(spark, tables_dir).team_segments.select(*SEGMENT_COLUMNS)
+    return _write_segments(load_chain(spark, tables_dir).team_segments, pipeline.TEAM)
 
 
 def team_segments_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_chain(spark, tables_dir, LITERAL_PROFILE).team_segments.select(*SEGMENT_COLUMNS)
+    return _write_segments(load_chain(spark, tables_dir, LITERAL_PROFILE).team_segments, pipeline.TEAM)
 
 
 def segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +195,10 @@ def segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------------
 
 def code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_chain(spark, tables_dir).code_counts()
+    """Event codes by frequency, also written as a text file to the run's folder."""
+    counts = cut_lineage(load_chain(spark, tables_dir).code_counts())
+    _write(spark, "code-counts", pipeline.CODE_COUNTS, lambda folder: write_code_counts(counts, folder))
+    return counts
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,8 +264,14 @@ def approx_segment_size_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return reports.approx_size_quantiles(load_chain(spark, tables_dir).segment_sizes())
 
 
-def reject_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.reject_dump_lines(load_chain(spark, tables_dir).records)
+def newcomer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = load_chain(spark, tables_dir)
+    return reports.newcomer_retention(c.pin("events"), c.profile)
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(tables_dir, "game_log"))
+    return reports.late_line_report(raw.select("log_file", trim_control(F.col("line")).alias("line")))
 
 
 def team_companion_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ become rejected records downstream) and repeated lines stay separate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
@@ -37,12 +37,19 @@ def log_lines(raw: DataFrame, id_col: str = "line_id", line_col: str = "line") -
 def read_log_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Scan every file under ``path`` as plain text lines.
 
-    ``line_id`` is unique within the read and increases with the position of a
-    line in its file split. Files are split and read in parallel, so a large
-    log never passes through one task.
+    ``line_id`` numbers the lines by file path and by place in the file, however
+    the files are split for reading: each split's lines are numbered as they are
+    read, and the line counts of earlier splits are added. Only those counts, one
+    for each split, are put in order together.
     """
-    raw = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
-    numbered = raw.select(F.monotonically_increasing_id().alias("line_id"), F.col("value"))
+    raw = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"), "value",
+    )
+    splits = raw.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("file", "start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    numbered = raw.join(shifts, ["file", "start"]).select((F.col("at") + F.col("shift")).alias("line_id"), "value")
     return spread(numbered).select("line_id", trim_control(F.col("value")).alias("line"))
 
 

@@ -1,11 +1,11 @@
 """Writers of the job's outputs, each published atomically.
 
-An output folder either does not exist or holds one complete write: data is
-first written to a staging folder of the current run under the output root and
-then renamed into place, which is atomic on HDFS and local file systems. An
-existing output is never touched, so a stopped job can simply be run again: the
-outputs it completed are kept, the others are written afresh, and a staging
-folder left by the stopped run is never read.
+Data is first written to a staging folder of the current run under the output
+root and then renamed into place, which is atomic on HDFS and local file systems.
+A complete output, known by its ``_SUCCESS`` file, is never touched, so a stopped
+job can simply be run again: the outputs it completed are kept, the others are
+written afresh. Where renaming is not atomic, a stopped run can leave part of an
+output; it is set aside under ``_incomplete`` and written again.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STAGING = "_staging"
+INCOMPLETE = "_incomplete"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,7 +44,8 @@ class Publisher:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        """Whether output ``name`` is there and complete."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Write output ``name`` with ``write(folder)`` unless it already exists.
@@ -58,6 +60,10 @@ class Publisher:
         fs, final = _fs(self.spark, self.path(name))
         _, src = _fs(self.spark, staged)
         fs.mkdirs(final.getParent())
+        if fs.exists(final):
+            _, aside = _fs(self.spark, f"{self.root}/{INCOMPLETE}/{self.run_id}/{name}")
+            fs.mkdirs(aside.getParent())
+            fs.rename(final, aside)
         if not fs.rename(src, final):
             raise IOError(f"could not publish {staged} as {self.path(name)}")
         return True
@@ -71,17 +77,16 @@ class Publisher:
 
 def write_segments(segments: DataFrame, folder: str) -> None:
     """JSON lines ``{"role", "mark", "seqs"}``, one per segment, in any file split."""
-    segments.select("role", "mark", "seqs").write.mode("errorifexists").json(folder)
+    segments.select("role", "mark", "seqs").write.mode("errorifexists").option("ignoreNullFields", "false").json(folder)
 
 
 def write_code_counts(counts: DataFrame, folder: str) -> None:
     """One text file of ``(code,count)`` lines, most frequent first.
 
-    ``counts`` is sorted (see :func:`playtrace.operators.reports.code_counts`);
-    joining its few sorted partitions into one keeps the order.
+    There is one line per event code, so one task sorts and writes them.
     """
-    lines = counts.select(F.format_string("(%s,%d)", "code", "n").alias("value"))
-    lines.coalesce(1).write.mode("errorifexists").text(folder)
+    ordered = counts.repartition(1).sortWithinPartitions(F.desc("n"), "code")
+    ordered.select(F.format_string("(%s,%d)", "code", "n").alias("value")).write.mode("errorifexists").text(folder)
 
 
 def write_dump(dump_lines: DataFrame, folder: str, files: int) -> None:
@@ -95,3 +100,8 @@ def write_dump(dump_lines: DataFrame, folder: str, files: int) -> None:
 
 def write_table(df: DataFrame, folder: str) -> None:
     df.write.mode("errorifexists").parquet(folder)
+
+
+def write_report(rows: DataFrame, folder: str) -> None:
+    """A few report rows as one file of JSON lines."""
+    rows.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(folder)

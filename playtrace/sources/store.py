@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEGMENT_JSON_SCHEMA = "role string, mark string, seqs array<string>, _corrupt_record string"
-STORED_COLUMNS = ["role", "mark", "seqs"]
 
 
 @dataclass(frozen=True)
@@ -68,8 +67,3 @@ def read_segment_files(spark: SparkSession, path: str) -> StoredSegments:
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     store = lines.select(F.col("_metadata.file_path").alias("store_file"), F.col("value").alias("json"))
     return read_segments(store)
-
-
-def segment_json(segments: DataFrame) -> DataFrame:
-    """The stored form of packed segments: ``role, mark, seqs`` only."""
-    return segments.select(*STORED_COLUMNS)

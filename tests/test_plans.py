@@ -22,26 +22,36 @@ def test_no_python_or_cartesian(spark, tables_small, name):
         assert node not in plan
 
 
-@pytest.mark.parametrize("name", ["tag_team_scope", "grade_segments", "actor_timelines", "team_intervals"])
+@pytest.mark.parametrize("name", ["tagged", "intervals"])
 def test_windows_are_partitioned(spark, tables_small, name):
-    df = getattr(queries, name)(spark, tables_small)
-    for line in plan_text(df).splitlines():
-        if "Window [" in line:
-            assert "], [], [" not in line, line
+    chain = queries.load_chain(spark, tables_small)
+    chain.cut = lambda df: df  # keep the windows in the final plan
+    windows, nodes = 0, [getattr(chain, name)._jdf.queryExecution().sparkPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Window":
+            windows += 1
+            assert node.partitionSpec().size() > 0, node.toString()
+    assert windows
 
 
 def test_scan_reads_only_needed_columns(spark, tables_small, monkeypatch):
     # A small log is spread and checkpointed before parsing, which hides the scan
     # from the final plan; keep the scan in the plan to inspect what it reads.
     monkeypatch.setattr(logs, "spread", lambda df, min_partitions=None: df)
-    plan = plan_text(queries.code_counts(spark, tables_small))
+    plan = plan_text(queries.load_chain(spark, tables_small).code_counts())
     scans = [l for l in plan.splitlines() if "game_log" in l and "ReadSchema" in l]
     assert scans and all("log_file" not in s.split("ReadSchema")[1] for s in scans)
 
 
 def test_lookup_join_is_broadcast(spark, tables_small):
-    plan = plan_text(queries.validate_actors(spark, tables_small))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    # Without Spark's own size threshold, only the checked hint can make it a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_text(queries.validate_actors(spark, tables_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_stages_compile_without_fallback(spark, tables_small):

@@ -96,3 +96,22 @@ def test_busiest_actors_shares(spark, tables_odd):
     assert [(r.role, r.events) for r in top] == [(role, n) for n, role in counts[:10]]
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     assert all(abs(r.share - r.events / total) < 1e-12 for r in top)
+
+
+def test_late_lines_per_hour(spark):
+    from playtrace.operators.reports import late_line_report
+
+    rows = [("gs1/2016-03-01/10.log", f"2016-03-01 {t},1 <t> INFO|X|[5300055]a") for t in ("10:00:00", "09:59:59", "09:59:00", "11:00:00")]
+    rows += [("gs2/2016-03-01/10.log", "no time"), ("gs2/2016-02-30/10.log", rows[0][1]), ("other", "")]
+    got = {r.hour_ms: tuple(r)[1:] for r in late_line_report(spark.createDataFrame(rows, "log_file string, line string")).collect()}
+    assert got == {1456826400000: (5, 4, 2, 1000, 60000, 60000), None: (2, 1, 0, None, None, None)}
+
+
+def test_newcomers(spark):
+    from playtrace.operators.reports import newcomer_retention
+
+    day = 86_400_000
+    events = [("1", 0, "5300055", "1@z,,i"), ("1", 2 * day, "1", "x"), ("2", 5, "5300055", "1@z,,i"), ("3", day, "5300055", "0@z,,i"), ("2", 5, "1", "x")]
+    df = spark.createDataFrame(events, "role string, ts_ms long, code string, payload string")
+    got = sorted((r.day_no, r.newcomers, r.active, r.share) for r in newcomer_retention(df).collect())
+    assert got == [(0, 2, 2, 1.0), (1, 2, 0, 0.0), (2, 2, 1, 0.5)]

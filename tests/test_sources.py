@@ -87,6 +87,8 @@ def test_segments_json_round_trip(spark, scratch):
     )
     folder = os.path.join(scratch, "personal")
     write_segments(segs, folder)
+    stored = {r.value for r in spark.read.text(folder).collect()}
+    assert '{"role":"1000002","mark":null,"seqs":["3000@5300055@x"]}' in stored
     back = read_segment_files(spark, folder).rows
     assert back.count() == 3
     assert sorted(r.payload for r in back.collect()) == ["1000001,,2", "a@b", "x"]
@@ -122,3 +124,19 @@ def test_segment_log_outputs_and_rerun(spark, tables_small, scratch):
     assert third.report.written == []
     parts = [f for f in os.listdir(os.path.join(scratch, pipeline.ROLE_DEP)) if f.startswith("part-")]
     assert 1 <= len(parts) <= 10
+
+
+def test_text_lines_keep_their_order_however_files_are_split(spark, scratch):
+    for name in ("a/2", "b/1", "a/1"):
+        os.makedirs(os.path.join(scratch, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w") as f:
+            f.writelines(f"{name} line {i}\n" for i in range(300))
+    expected = [f"{name} line {i}" for name in ("a/1", "a/2", "b/1") for i in range(300)]
+    for size in ("1000", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = read_log_lines(spark, scratch).orderBy("line_id").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert [r.line for r in rows] == expected
+        assert [r.line_id for r in rows] == list(range(900))
