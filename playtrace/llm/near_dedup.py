@@ -34,7 +34,7 @@ from ..plans.workspace import Staging, cut_lineage
 GROUP, GROUPS = 2, 8
 _MINHASHES = 2 * GROUP * GROUPS
 #: 64-bit words in a parity sketch.
-SKETCH = 8
+SKETCH = 32
 #: How many orders of the ids choose the members that speak for buckets.
 ORDERS = 16
 
