@@ -20,11 +20,11 @@ many, cost one row each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -169,7 +169,10 @@ def near_duplicates(
         .mapInPandas(_sets(words), "id long, set array<long>")
     )
     other_facts = facts.toDF("other", "other_n", "other_sketch")
-    differ = reduce(Column.__add__, [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH)])
+    # One loop over the words: spelled out for every word, the generated method is too long for the JVM to compile.
+    differ = F.aggregate(
+        F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits
+    )
     close = (
         (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
         & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n")))
