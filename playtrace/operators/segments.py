@@ -62,16 +62,22 @@ def is_first_entry(profile: Profile) -> Column:
     return (F.col("code") == profile.enter_code) & (trim_control(F.substring_index("payload", "@", 1)) == "1")
 
 
+def is_grade_boundary(profile: Profile) -> Column:
+    return (F.col("code") == profile.level_up_code) | is_first_entry(profile)
+
+
+def is_team_boundary(profile: Profile) -> Column:
+    return F.col("code") == profile.enter_code
+
+
 def grade_segment_events(personal: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     """Cut personal play at level-ups and first entries; mark = the grade field."""
-    boundary = (F.col("code") == profile.level_up_code) | is_first_entry(profile)
-    return segment_by_marker(personal, boundary, mark_at(F.col("payload"), profile, profile.grade_mark_index), profile)
+    return segment_by_marker(personal, is_grade_boundary(profile), mark_at(F.col("payload"), profile, profile.grade_mark_index), profile)
 
 
 def team_segment_events(team: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     """Cut team play at every map entry; mark = the instance field."""
-    boundary = F.col("code") == profile.enter_code
-    return segment_by_marker(team, boundary, mark_at(F.col("payload"), profile, profile.instance_mark_index), profile)
+    return segment_by_marker(team, is_team_boundary(profile), mark_at(F.col("payload"), profile, profile.instance_mark_index), profile)
 
 
 def render_event(ts_ms: str = "ts_ms", code: str = "code", payload: str = "payload") -> Column:

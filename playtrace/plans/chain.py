@@ -176,27 +176,39 @@ class SegmentChain:
 
     # -- reports ------------------------------------------------------------------
     def stage_counts(self) -> DataFrame:
-        """Funnel report: one ``stage, n`` row per stage of the job."""
+        """Funnel report: one ``stage, n`` row per stage of the job.
+
+        One pass over the tagged events counts everything about actors. Segments
+        are counted without being cut: k boundaries of an actor give k - 1.
+        """
+        team = F.col("is_team")
+        actors = self.tagged.groupBy("role").agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(~team).alias("personal"),
+            F.count_if(team).alias("team"),
+            F.count_if(~team & segments.is_grade_boundary(self.profile)).alias("grade_cuts"),
+            F.count_if(team & segments.is_team_boundary(self.profile)).alias("team_cuts"),
+        )
+        counts = {
+            "valid_records": F.sum("events"),
+            "actors": F.count(F.lit(1)),
+            "personal_actors": F.count_if(F.col("personal") > 0),
+            "team_actors": F.count_if(F.col("team") > 0),
+            "grade_segments": F.sum(F.greatest(F.col("grade_cuts") - 1, F.lit(0))),
+            "team_segments": F.sum(F.greatest(F.col("team_cuts") - 1, F.lit(0))),
+        }
+        others = {"records": self.records, "team_instances": self.team_instances}
         if self.profile.literal:
             # Actors with a team enter and a team leave, team stream or not.
+            del counts["team_actors"]
             kinds = self.transitions.groupBy("role").agg(F.count_distinct("kind").alias("k"))
-            team_actors = kinds.filter(F.col("k") == 2).select(F.count(F.lit(1)).alias("n"))
-        else:
-            team_actors = self.team.select(F.count_distinct("role").alias("n"))
-        parts = [
-            ("records", self.records.select(F.count(F.lit(1)).alias("n"))),
-            ("valid_records", self.events.select(F.count(F.lit(1)).alias("n"))),
-            ("actors", self.events.select(F.count_distinct("role").alias("n"))),
-            ("team_instances", self.team_instances.select(F.count(F.lit(1)).alias("n"))),
-            ("personal_actors", self.personal.select(F.count_distinct("role").alias("n"))),
-            ("team_actors", team_actors),
-            ("grade_segments", self.grade_events.select(F.count_distinct("role", "segment_no").alias("n"))),
-            ("team_segments", self.team_events.select(F.count_distinct("role", "segment_no").alias("n"))),
-        ]
-        out = None
-        for stage, df in parts:
-            row = df.select(F.lit(stage).alias("stage"), F.col("n").cast("long").alias("n"))
-            out = row if out is None else out.unionByName(row)
+            others["team_actors"] = kinds.filter(F.col("k") == 2)
+        totals = F.array(*[
+            F.struct(F.lit(stage).alias("stage"), F.coalesce(n, F.lit(0)).cast("long").alias("n")) for stage, n in counts.items()
+        ])
+        out = actors.agg(totals.alias("totals")).select(F.inline("totals"))
+        for stage, df in others.items():
+            out = out.unionByName(df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("n")))
         return out
 
     def reject_summary(self) -> DataFrame:
