@@ -11,7 +11,9 @@ bulk of every family of copies without comparing all its pairs. What remains are
 pairs within a bucket but in different families. Most of these are settled by a
 parity sketch, in which each shingle flips one bit: sets whose sketches differ in
 ``d`` bits differ in ``d`` shingles at least. All others are compared, so no
-candidate pair is left undecided. Each comparison uses the full sets.
+candidate pair is left undecided. Each comparison uses the full sets. A pair that
+shares several keys is looked at under the first of them only: as keys are pairs
+of groups, that is the first group shared on either side.
 
 Documents with equal sets count as one from the start, so exact copies, however
 many, cost one row each.
@@ -20,11 +22,11 @@ many, cost one row each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -82,14 +84,18 @@ def minhashes(shingles: np.ndarray, block: int = 1 << 14) -> np.ndarray:
     return _mix(np.min(least, axis=0))
 
 
-def table_keys(signature: np.ndarray) -> np.ndarray:
-    """The ``GROUPS * GROUPS`` table keys: each group of the first half with each of the second."""
+def group_marks(signature: np.ndarray) -> np.ndarray:
+    """One number for each of the ``2 * GROUPS`` groups of minhashes."""
     groups = signature.reshape(2 * GROUPS, GROUP)
     mixed = groups[:, 0]
     for k in range(1, GROUP):
         mixed = _mix(mixed * np.uint64(_BASE) + groups[:, k])
-    mixed = _mix(mixed + np.arange(2 * GROUPS, dtype=np.uint64))
-    return _mix(mixed[:GROUPS, None] * np.uint64(_BASE) + mixed[None, GROUPS:]).ravel()
+    return _mix(mixed + np.arange(2 * GROUPS, dtype=np.uint64))
+
+
+def table_keys(marks: np.ndarray) -> np.ndarray:
+    """The ``GROUPS * GROUPS`` table keys: each group of the first half with each of the second."""
+    return _mix(marks[:GROUPS, None] * np.uint64(_BASE) + marks[None, GROUPS:]).ravel()
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -104,14 +110,14 @@ def _signatures(words: int):
             for node, text in zip(batch["node"], batch["text"]):
                 found = shingle_set(text, words)
                 if not len(found):
-                    rows.append((node, 0, 0, 0, None, None))
+                    rows.append((node, 0, 0, 0, None, None, None))
                     continue
-                signature = minhashes(found)
+                marks = group_marks(minhashes(found))
                 rows.append((
                     node, len(found), _signed(int(found.sum())), _signed(int(np.bitwise_xor.reduce(_mix(found)))),
-                    parity_sketch(found), table_keys(signature).view(np.int64),
+                    parity_sketch(found), marks.view(np.int64), table_keys(marks).view(np.int64),
                 ))
-            yield pd.DataFrame(rows, columns=["node", "n", "sum", "xor", "sketch", "keys"])
+            yield pd.DataFrame(rows, columns=["node", "n", "sum", "xor", "sketch", "marks", "keys"])
 
     return run
 
@@ -145,7 +151,9 @@ def near_duplicates(
     staging = Staging(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     signed = cut_lineage(
-        texts.mapInPandas(_signatures(words), "node long, n long, sum long, xor long, sketch array<long>, keys array<long>")
+        texts.mapInPandas(
+            _signatures(words), "node long, n long, sum long, xor long, sketch array<long>, marks array<long>, keys array<long>"
+        )
     )
     linkable = signed.filter("n > 0 AND node IS NOT NULL")
 
@@ -155,7 +163,7 @@ def near_duplicates(
     measured = staging.keep(
         linkable.join(heads.select(F.col("head").alias("node")), "node", "left_semi").dropDuplicates(["node"])
     )
-    keyed = measured.select("node", F.explode("keys").alias("key"))
+    keyed = measured.select("node", F.posexplode("keys").alias("place", "key"))
     facts = measured.select("node", "n", "sketch")
 
     # One member speaks for its bucket: the first in one of a few orders of the ids, which the key selects.
@@ -163,6 +171,7 @@ def near_duplicates(
     buckets = keyed.groupBy("key").agg(
         F.min(F.col("node").bitwiseXOR(order)).alias("first"), F.count(F.lit(1)).alias("size")
     ).filter("size > 1").select("key", "size", F.col("first").bitwiseXOR(order).alias("first"))
+    marks = [f"mark{i}" for i in range(2 * GROUPS)]
     shared = staging.keep(keyed.join(buckets, "key"))
     sets = staging.keep(
         texts.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
@@ -192,16 +201,24 @@ def near_duplicates(
     families = connected_components(stars, "node", "other")
 
     # Buckets of two are decided. In larger ones, members of different families are left to compare.
-    members = staging.keep(
-        shared.filter("size > 2").select("key", "node").join(families, "node", "left").join(facts, "node")
-        .select("key", "node", "n", "sketch", F.coalesce("component", "node").alias("family"))
+    members = shared.filter("size > 2").select("key", "place", "node").join(families, "node", "left").select(
+        "key", "place", "node", F.coalesce("component", "node").alias("family")
     )
+    members = staging.keep(members)
     divided = members.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low < high")
-    members = staging.keep(members.join(divided.select("key"), "key", "left_semi"))
-    others = members.toDF("key", "other", "other_n", "other_sketch", "other_family")
+    members = staging.keep(
+        members.join(divided.select("key"), "key", "left_semi")
+        .join(measured.select("node", "n", "sketch", *[F.col("marks")[i].alias(mark) for i, mark in enumerate(marks)]), "node")
+    )
+    others = members.drop("place").select(*[F.col(c).alias(c if c == "key" else f"other_{c}") for c in members.columns if c != "place"])
+    # Which groups the key is made of; an earlier one in common means that the pair has an earlier key in common.
+    at = [F.floor(F.col("place") / GROUPS), F.col("place") % GROUPS + GROUPS]
+    seen_before = reduce(
+        Column.__or__, [(at[i // GROUPS] > i) & (F.col(mark) == F.col(f"other_{mark}")) for i, mark in enumerate(marks)]
+    )
     rest = confirmed(
-        members.join(others, "key").filter((F.col("family") < F.col("other_family")) & close)
-        .select("node", "other").distinct()
+        members.join(others, "key").filter((F.col("family") < F.col("other_family")) & ~seen_before & close)
+        .select("node", F.col("other_node").alias("other"))
     )
 
     found = connected_components(stars.unionByName(rest), "node", "other").withColumnRenamed("node", "head")
@@ -209,7 +226,7 @@ def near_duplicates(
         heads.join(found, "head", "left").select(*same_set, F.coalesce("component", "head").alias("component"))
     )
     staging.drop_before()
-    linked = signed.drop("keys", "sketch").join(components, same_set, "left")
+    linked = signed.drop("keys", "marks", "sketch").join(components, same_set, "left")
     component = F.when(F.col("node").isNotNull(), F.coalesce("component", "node"))
     return linked.select(
         F.col("node").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"),
