@@ -27,7 +27,7 @@ ORDER = ["ts_ms", "line_id", "slot"]
 def actor_timelines(events: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     """Add ``position``: the 1-based rank of each event within its actor's timeline."""
     out = running_aggregates(
-        events, keys=["role"], order=ORDER, specs=[Running("position", "sum", F.lit(1))], bucket_ms=profile.order_bucket_ms
+        events, keys=["role"], order=ORDER, specs=[Running("position", "sum", F.lit(1))], slice_rows=profile.slice_rows
     )
     return out.withColumn("position", F.col("position").cast("int"))
 
@@ -51,7 +51,7 @@ def segment_by_marker(events: DataFrame, is_boundary: Column, mark: Column, prof
             Running("segment_no", "sum", is_boundary.cast("int"), total="_boundaries"),
             Running("_opener", "max", opener),
         ],
-        bucket_ms=profile.order_bucket_ms,
+        slice_rows=profile.slice_rows,
     )
     kept = labelled.filter((F.col("segment_no") >= 1) & (F.col("segment_no") < F.col("_boundaries")))
     cols = [c for c in events.columns]

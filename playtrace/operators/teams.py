@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import last_field
 from ..profile import DEFAULT, Profile
-from .ordered import BUCKET, Running, running_aggregates, with_time_bucket
+from .ordered import BUCKET, Running, running_aggregates
 from .parse import events_with_code
 
 ENTER, LEAVE = "enter", "leave"
@@ -69,7 +69,7 @@ def team_intervals(transitions: DataFrame, profile: Profile = DEFAULT) -> DataFr
         keys=["role", "kind"],
         order=["ts_ms", "line_id", "slot"],
         specs=[Running("n", "sum", F.lit(1))],
-        bucket_ms=profile.order_bucket_ms,
+        slice_rows=profile.slice_rows,
     )
     firsts = (
         numbered.filter(F.col("n") == 1)
@@ -101,10 +101,9 @@ def tag_team_scope(events: DataFrame, intervals: DataFrame, profile: Profile = D
     positive. Cost is one sort of events plus two edges per interval, whatever
     the number of intervals per actor; overlapping intervals never duplicate an
     event, and backwards intervals are dropped up front. The running sum is
-    spread over time slices (see :mod:`playtrace.operators.ordered`).
+    spread over time slices, which later stages reuse (see
+    :mod:`playtrace.operators.ordered`).
     """
-    ev = with_time_bucket(events, profile.order_bucket_ms)
-    ev_cols = ev.columns
     # Both edges of an interval from one pass over the intervals.
     edge_list = F.array(
         F.struct(F.col("start_ms").alias("ts"), F.lit(0).alias("rank"), F.lit(1).alias("delta")),
@@ -112,25 +111,23 @@ def tag_team_scope(events: DataFrame, intervals: DataFrame, profile: Profile = D
     )
     raw_edges = intervals.filter(F.col("start_ms") <= F.col("end_ms")).select("role", F.inline(edge_list))
     edge_cols = []
-    for c in ev_cols:
+    for c in events.columns:
         if c == "role":
             edge_cols.append(F.col("role"))
         elif c == "ts_ms":
             edge_cols.append(F.col("ts").alias("ts_ms"))
-        elif c == BUCKET:
-            edge_cols.append(F.floor(F.col("ts") / F.lit(profile.order_bucket_ms)).cast("long").alias(BUCKET))
         else:
-            edge_cols.append(F.lit(None).cast(ev.schema[c].dataType).alias(c))
+            edge_cols.append(F.lit(None).cast(events.schema[c].dataType).alias(c))
     edges = raw_edges.select(*edge_cols, F.col("rank").alias("_rank"), F.col("delta").alias("_delta"))
-    merged = ev.select("*", F.lit(1).alias("_rank"), F.lit(0).alias("_delta")).unionByName(edges)
+    merged = events.select("*", F.lit(1).alias("_rank"), F.lit(0).alias("_delta")).unionByName(edges)
     swept = running_aggregates(
         merged,
         keys=["role"],
         order=["ts_ms", "_rank", "line_id", "slot"],
         specs=[Running("_open", "sum", F.col("_delta"))],
-        bucket_ms=profile.order_bucket_ms,
+        slice_rows=profile.slice_rows,
     )
-    return swept.filter(F.col("_rank") == 1).select(*ev_cols, (F.col("_open") > 0).alias("is_team"))
+    return swept.filter(F.col("_rank") == 1).select(*events.columns, BUCKET, (F.col("_open") > 0).alias("is_team"))
 
 
 def split_streams(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -30,15 +30,23 @@ from .workspace import cut_lineage, new_run_folder
 
 SEGMENT_COLUMNS = ["role", "segment_no", "mark", "seqs"]
 RECORD_COLUMNS = actors.RECORD_COLUMNS
+#: Set this where the log is stored in fewer row groups than the cluster has cores.
+LOG_PARTITIONS = "spark.playtrace.logPartitions"
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trimmed lines of ``game_log``, dealt to as many tasks as the session setting ``LOG_PARTITIONS`` says, if any."""
+    partitions = spark.conf.get(LOG_PARTITIONS, None)
+    return read_log_table(spark, table_path(tables_dir, "game_log"), int(partitions) if partitions else None)
+
+
 def load_chain(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT) -> SegmentChain:
     """The job's stage chain over the ``game_log`` and ``motion_lookup`` tables of a folder."""
-    lines = read_log_table(spark, table_path(tables_dir, "game_log"))
+    lines = log_table(spark, tables_dir)
     lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"), profile)
     return SegmentChain(lines, lookup, profile)
 
@@ -60,7 +68,7 @@ def _write_segments(segs: DataFrame, output: str) -> DataFrame:
 # -- sources -----------------------------------------------------------------------
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log_table(spark, table_path(tables_dir, "game_log"))
+    return log_table(spark, tables_dir)
 
 
 def read_actor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +290,7 @@ def team_companion_components(spark: SparkSession, tables_dir: str) -> DataFrame
 # -- whole-job runs ---------------------------------------------------------------
 
 def _segment_log(spark: SparkSession, tables_dir: str, profile: Profile) -> DataFrame:
-    lines = read_log_table(spark, table_path(tables_dir, "game_log"))
+    lines = log_table(spark, tables_dir)
     lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"), profile)
     out = new_run_folder(spark, "segment-log")
     return pipeline.segment_log(lines, lookup, out, profile).segments
@@ -297,13 +305,13 @@ def segment_log_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_log_table(spark, table_path(tables_dir, "game_log"))
+    lines = log_table(spark, tables_dir)
     lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"))
     return pipeline.log_to_events(lines, lookup, new_run_folder(spark, "log-to-events"))
 
 
 def reject_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_log_table(spark, table_path(tables_dir, "game_log"))
+    lines = log_table(spark, tables_dir)
     lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"))
     dumps, _ = pipeline.reject_audit(lines, lookup, new_run_folder(spark, "reject-audit"))
     return dumps

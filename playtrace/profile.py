@@ -42,9 +42,9 @@ class Profile:
     # "intended" fixes the known defects of the original job; "literal" keeps them,
     # to compare with output that job produced.
     semantics: str = INTENDED
-    # Width of the time slices an actor's timeline is cut into for ordered work,
-    # so one very active actor is spread over many tasks.
-    order_bucket_ms: int = 60_000
+    # An actor with more events than this has its timeline cut into time slices of
+    # about this many for ordered work, so one very active actor is spread over many tasks.
+    slice_rows: int = 10_000
     # The actor lookup is broadcast when it has at most this many rows.
     lookup_broadcast_max_rows: int = 1_000_000
     # Repeatable sample of unexpected-code records.
@@ -58,8 +58,8 @@ class Profile:
             raise ValueError(f"semantics must be {INTENDED!r} or {LITERAL!r}, got {self.semantics!r}")
         if self.team_min_entries > self.team_max_entries:
             raise ValueError("team_min_entries must not exceed team_max_entries")
-        if self.order_bucket_ms <= 0:
-            raise ValueError("order_bucket_ms must be positive")
+        if self.slice_rows <= 0:
+            raise ValueError("slice_rows must be positive")
 
     @property
     def literal(self) -> bool:

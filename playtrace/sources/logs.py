@@ -11,22 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
-from ..plans.workspace import cut_lineage
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input read as fewer partitions than the cluster has cores.
+def spread(lines: DataFrame, column: str, partitions: int | None) -> DataFrame:
+    """Deal ``lines`` to ``partitions`` tasks before they are parsed; None reads them as they are stored.
 
-    A log stored as a few large row groups scans as a few tasks, and parsing is
-    the costly per-line step. Such an input is dealt round-robin to at least
-    ``min_partitions`` (default: the default parallelism) and checkpointed, so
-    that filters on parsed fields cannot be pushed back into the narrow scan. A
-    large input already scans as many splits and is returned unchanged.
+    Parsing is the costly step for each line, and a log stored as a few large row
+    groups is scanned by as few tasks. Spark does not move filters below a column
+    that depends on the partition, so filters on parsed fields, and the parsing
+    they need, stay behind the shuffle.
     """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return cut_lineage(df.repartition(n))
+    if partitions is None:
+        return lines
+    here = F.when(F.spark_partition_id() >= 0, F.col(column))
+    return lines.repartition(partitions).withColumn(column, here)
 
 
 def log_lines(raw: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -34,7 +32,7 @@ def log_lines(raw: DataFrame, id_col: str = "line_id", line_col: str = "line") -
     return raw.select(F.col(id_col).cast("long").alias("line_id"), trim_control(F.col(line_col)).alias("line"))
 
 
-def read_log_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str, recursive: bool = True, partitions: int | None = None) -> DataFrame:
     """Scan every file under ``path`` as plain text lines.
 
     ``line_id`` numbers the lines by file path and by place in the file, however
@@ -50,9 +48,9 @@ def read_log_lines(spark: SparkSession, path: str, recursive: bool = True) -> Da
     earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
     shifts = splits.select("file", "start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
     numbered = raw.join(shifts, ["file", "start"]).select((F.col("at") + F.col("shift")).alias("line_id"), "value")
-    return spread(numbered).select("line_id", trim_control(F.col("value")).alias("line"))
+    return spread(numbered, "value", partitions).select("line_id", trim_control(F.col("value")).alias("line"))
 
 
-def read_log_table(spark: SparkSession, path: str) -> DataFrame:
+def read_log_table(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read a Parquet table of raw lines (``line_id, line``, more columns ignored) and trim them."""
-    return log_lines(spread(spark.read.parquet(path).select("line_id", "line")))
+    return log_lines(spread(spark.read.parquet(path).select("line_id", "line"), "line", partitions))

@@ -69,6 +69,6 @@ def test_time_slice_width_does_not_change_results(spark, tables_small):
 
     lookup = read_lookup_table(spark, table_path(tables_small, "motion_lookup"))
     lines = read_log_table(spark, table_path(tables_small, "game_log"))
-    coarse = SegmentChain(lines, lookup, Profile(order_bucket_ms=7 * 24 * 3600 * 1000)).all_segments()
-    fine = SegmentChain(lines, lookup, Profile(order_bucket_ms=1000)).all_segments()
+    coarse = SegmentChain(lines, lookup, Profile(slice_rows=10**9)).all_segments()
+    fine = SegmentChain(lines, lookup, Profile(slice_rows=5)).all_segments()
     assert rows(coarse) == rows(fine)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrace.plans import queries
-from playtrace.sources import logs
+from playtrace.sources.logs import read_log_table
 
 CHECKED = ["validate_actors", "code_counts", "tag_team_scope", "grade_segments", "team_segments",
            "team_rosters", "busiest_actors", "actor_timelines", "read_segments"]
@@ -36,15 +37,20 @@ def test_windows_are_partitioned(spark, tables_small, name):
     assert windows
 
 
-def test_scan_reads_only_needed_columns(spark, tables_small, monkeypatch):
-    # A small log is spread and checkpointed before parsing, which hides the scan
-    # from the final plan; keep the scan in the plan to inspect what it reads.
-    monkeypatch.setattr(logs, "spread", lambda df, min_partitions=None: df)
+def test_scan_reads_only_needed_columns(spark, tables_small):
     plan = plan_text(queries.load_chain(spark, tables_small).code_counts())
     scans = [l for l in plan.splitlines() if "game_log" in l and "ReadSchema" in l]
     assert scans and all("log_file" not in s.split("ReadSchema")[1] for s in scans)
 
 
+def test_dealt_lines_are_parsed_behind_the_shuffle(spark, tables_small):
+    lines = read_log_table(spark, queries.table_path(tables_small, "game_log"), partitions=5)
+    parsed = lines.filter(F.regexp_extract("line", r"\[([0-9]{7})\]", 1) == "5300055")
+    above, below = plan_text(parsed).split("Exchange")
+    assert "regexp_extract" in above and "regexp_extract" not in below
+    assert lines.rdd.getNumPartitions() == 5
+
+
 def test_lookup_join_is_broadcast(spark, tables_small):
     # Without Spark's own size threshold, only the checked hint can make it a broadcast.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
