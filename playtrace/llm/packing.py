@@ -165,13 +165,15 @@ def _round_and_fill(left: np.ndarray, patterns: np.ndarray, repeats: np.ndarray)
     for length in np.flatnonzero(left)[::-1].tolist():
         waiting = int(left[length])
         for room in range(length, full):
+            # A sequence that took a document is the fullest one with room for the next, so it takes as many as fit.
             while waiting and open_by_room.get(room):
                 n, content = open_by_room[room].pop()
-                taken = min(n, waiting)
+                copies = min(room // length, waiting)
+                taken = min(n, waiting // copies)
                 if taken < n:
                     open_by_room[room].append((n - taken, content))
-                open_by_room.setdefault(room - length, []).append((taken, (*content, length)))
-                waiting -= taken
+                open_by_room.setdefault(room - copies * length, []).append((taken, (*content, *(length,) * copies)))
+                waiting -= taken * copies
         each = full // length
         for n, copies in ((waiting // each, each), (1, waiting % each)):
             if n and copies:

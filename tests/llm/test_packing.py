@@ -55,3 +55,13 @@ def test_histograms_pack_tightly():
         assert (again == counts).all()
         bound = -(-int(lengths.sum()) // 256) if lengths[0] != 100 else 500
         assert sum(n for n, _ in packed) <= bound * 1.01 + 1
+
+
+def test_many_short_documents_fill_the_open_sequences():
+    counts = np.zeros(1025, np.int64)
+    counts[600], counts[10] = 10_000, 420_000
+    packed = pack_histogram(counts)
+    assert sum(n for n, _ in packed) == 10_000
+    for length in (600, 10):
+        assert sum(n * content.count(length) for n, content in packed) == counts[length]
+    assert all(sum(content) <= 1024 for _, content in packed)
