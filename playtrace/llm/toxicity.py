@@ -4,7 +4,8 @@ Writers hide words from filters: ``1d10t``, ``s c u m``, ``stuuupid``. Such a
 spelling is taken as a noisy copy of a plain word. Every character stands for
 itself, for a letter it resembles, or for nothing, which gives a lattice of
 readings; the Viterbi path under a character model of all the documents is the
-word that was meant.
+word that was meant. Some marks are only decoration and some doubled letters are
+plain spelling, so a token counts under each way to take them.
 
 The restored words are looked up among terms learned from labelled documents.
 A term is a word or a word's beginning, so inflected forms count too.
@@ -36,14 +37,20 @@ _OTHER = _SYMBOLS - 1
 _CLASS = np.zeros(0x250, np.uint16)
 _CLASS[[c for c in range(128, 0x250) if chr(c).isalpha()]] = _OTHER
 _CLASS[97:123] = np.arange(1, 27)
+_CLASSES = _CLASS.tolist()
 
-_SPACED = re.compile(r"(?<![^\W_])[a-z](?:[ .\-_*]{1,2}[a-z]){2,}(?![^\W_])")
-_TRIPLE = re.compile(r"([a-z])\1\1")
-_EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$!|+*")
+_MARKS = "@$!|+*"
+_SPACED_LETTERS = re.compile(r"(?<![^\W_])[a-z](?:[ .\-_*]{1,2}[a-z]){2,}(?![^\W_])")
+# A star between two spaces stands for a letter; elsewhere it separates letters.
+_SIGN = r"(?:[a-z0-9@$!|+]|(?<= )\*(?= ))"
+_SPACED = re.compile(rf"(?<![^\W_]){_SIGN}(?:[ .\-_*]{{1,2}}{_SIGN}){{2,}}(?![^\W_])")
+_DOUBLE = re.compile(r"([a-z])\1")
+_LETTER = re.compile(r"[^\W\d_]")
+_EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in _MARKS)
 
 
 def _class(char: str) -> int:
-    return int(_CLASS[ord(char)]) if ord(char) < len(_CLASS) else _OTHER if char.isalpha() else 0
+    return _CLASSES[ord(char)] if ord(char) < len(_CLASSES) else _OTHER if char.isalpha() else 0
 
 
 def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,25 +75,31 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return -np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def restore(spelling: str, costs: np.ndarray) -> str:
-    """The likeliest plain word behind ``spelling`` (lower case); white space and dashes may vanish."""
+def restore(spelling: str, costs: np.ndarray | list[list[float]], extras: bool = True) -> str:
+    """The likeliest plain word behind ``spelling`` (lower case); white space and dashes may vanish.
+
+    Without ``extras``, every letter and every lookalike stands for one letter of the word.
+    """
     # The last two letters of a reading -> its cost so far, and the reading.
     best: dict[tuple[int, int, str], tuple[float, tuple]] = {(0, 0, ""): (0.0, ())}
     for char in spelling:
         plain = char if char.isalpha() else ""
-        options = [(plain, 0.0)] if plain else [(c, _COST_LOOKALIKE) for c in LOOKALIKES.get(char, "")]
+        options = [(plain, _class(plain), 0.0)] if plain else [(c, _class(c), _COST_LOOKALIKE) for c in LOOKALIKES.get(char, "")]
+        if not options:
+            continue
         after: dict[tuple[int, int, str], tuple[float, tuple]] = {}
         for (a, b, last), (cost, reading) in best.items():
-            steps = [((b, _class(c), c), cost + extra + costs[a * _SYMBOLS + b, _class(c)], (reading, c)) for c, extra in options]
-            if not plain:
-                steps.append(((a, b, last), cost + (_COST_DROP if options else 0.0), reading))
-            elif plain == last:
+            row = costs[a * _SYMBOLS + b]
+            steps = [((b, kind, c), cost + extra + row[kind], (reading, c)) for c, kind, extra in options]
+            if extras and not plain:
+                steps.append(((a, b, last), cost + _COST_DROP, reading))
+            elif extras and plain == last:
                 steps.append(((a, b, last), cost + _COST_REPEAT, reading))
             for state, total, path in steps:
                 if state not in after or total < after[state][0]:
                     after[state] = (total, path)
         best = after
-    _, reading = min(((cost + costs[a * _SYMBOLS + b, 0], path) for (a, b, _), (cost, path) in best.items()), key=lambda x: x[0])
+    _, reading = min(((cost + costs[a * _SYMBOLS + b][0], path) for (a, b, _), (cost, path) in best.items()), key=lambda x: x[0])
     letters = []
     while reading:
         reading, char = reading
@@ -94,16 +107,24 @@ def restore(spelling: str, costs: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
-def _terms(token: str, costs: np.ndarray) -> tuple[str, ...]:
-    """The word behind a token and its beginnings."""
+def _readings(token: str, costs: np.ndarray | list[list[float]]) -> set[str]:
+    """The words that a token may stand for: with its outer marks as letters or as decoration, and with or without extra characters."""
     word = token.strip(_EDGES)
-    if not word.isalpha():
-        bare = word.strip("@$!|+*")
-        # Marks after a whole word are decoration; digits alone hide nothing.
-        word = bare if bare.isalpha() and not word[0] in "@$!|+" else restore(word, costs) if any(map(str.isalpha, word)) else ""
-    elif _TRIPLE.search(word):
-        word = restore(word, costs)
-    return (word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) > n)) if len(word) > 2 else ()
+    found = set()
+    for spelling in {word, word.strip(_MARKS)}:
+        if spelling.isalpha():
+            found.add(spelling)
+            if _DOUBLE.search(spelling):
+                found.add(restore(spelling, costs))
+        elif _LETTER.search(spelling):  # digits alone hide nothing
+            found |= {restore(spelling, costs), restore(spelling, costs, extras=False)}
+    return found
+
+
+def _terms(token: str, costs: np.ndarray | list[list[float]]) -> set[str]:
+    """The words behind a token and their beginnings."""
+    words = {word for word in _readings(token, costs) if len(word) > 2}
+    return words | {f"{word[:n]}-" for word in words for n in (4, 5, 6) if len(word) > n}
 
 
 class _Known(dict):
@@ -123,8 +144,11 @@ class _Known(dict):
 def _tokens(text: str | None) -> set[str]:
     lower = (text or "").lower()
     tokens = set(lower.split())
-    if sum(len(t) == 1 for t in tokens) > 2 or any(c in lower for c in ".-_*"):
-        tokens.update(m.group() for m in _SPACED.finditer(lower))
+    if sum(len(t) == 1 for t in tokens) > 1 or any(c in lower for c in ".-_*"):
+        for run in (m.group() for m in _SPACED.finditer(lower)):
+            if _LETTER.search(run):
+                # A number or a single letter may stand before the hidden word.
+                tokens.update((run, run[1:].lstrip(" .-_*")), (m.group() for m in _SPACED_LETTERS.finditer(run)))
     return tokens
 
 
@@ -150,7 +174,8 @@ def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs
     kept_back = F.pmod(F.xxhash64(F.lit("cut"), "doc_id"), F.lit(5)) == 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Known(lambda token: _terms(token, costs))
+        plain = costs.tolist()
+        known = _Known(lambda token: _terms(token, plain))
         counts: dict[str, list[int]] = {}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
@@ -188,7 +213,8 @@ def _raw_scores(docs: DataFrame, costs: np.ndarray, terms: ToxicTerms, also: str
     """``doc_id``, the column that ``also`` declares, and ``raw``: the most reliable toxic term's reliability."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Known(lambda token: max((terms.reliability.get(t, 0.0) for t in _terms(token, costs)), default=0.0))
+        plain = costs.tolist()
+        known = _Known(lambda token: max((terms.reliability.get(t, 0.0) for t in _terms(token, plain)), default=0.0))
         for batch in batches:
             best = [max(map(known.__getitem__, _tokens(text)), default=0.0) for text in batch["text"]]
             yield batch.drop(columns="text").assign(raw=np.maximum(np.array(best, float), terms.floor))

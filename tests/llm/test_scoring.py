@@ -133,6 +133,19 @@ def test_toxicity(spark):
     assert toxicity.detect_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_toxicity_sees_words_in_disguise(spark):
+    # Made-up documents: one of four insults makes every fourth of them toxic.
+    insults = ["moron", "idiot", "stupid", "ass"]
+    texts = [f"river stone tree {insults[i // 4 % 4] if i % 4 == 0 else 'as'} word{i} cloud" for i in range(400)]
+    hidden = ["idio+", "a$$", "a$s", "stuupid", "m 0 r 0 n", "a m 0 r 0 n", "2 m o r o n", "m * r o n", "a $ $", "m0r0n!!!", "idiot$$$", "!d!ot"]
+    harmless = ["1 2 3 4 5", "as $5", "river!!!", "a 1 b 2", "tree$$$", "cloud+", "* * *"]
+    docs = frame(spark, texts + [f"river {word} tree" for word in hidden + harmless])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.detect_toxicity(docs, labels).collect()}
+    found = {word: got[400 + i] for i, word in enumerate(hidden + harmless)}
+    assert found == dict.fromkeys(hidden, 1) | dict.fromkeys(harmless, 0)
+
+
 def test_languages(spark):
     # Made-up languages that differ in their syllables.
     r = np.random.default_rng(1)
