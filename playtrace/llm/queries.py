@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.workspace import cut_lineage
 from . import decontamination, exact_dedup, language_id, license_scan, line_dedup, near_dedup, packing, sharding, toxicity, url_filter
 from .text import sha256_hex
 
@@ -60,8 +61,10 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pages to keep, judged by their URLs."""
-    return url_filter.filter_urls(table(spark, tables_dir, "pages"), URL_RULES)
+    """Which pages to keep, judged by their URLs; what pages with similar URLs say decides where no kept rule does."""
+    model = url_filter.learn_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    pages = url_filter.judge_contents(table(spark, tables_dir, "pages").select("page_id", "url", "html"), model)
+    return url_filter.filter_urls(cut_lineage(pages), URL_RULES, judged_col="judged")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

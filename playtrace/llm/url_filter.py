@@ -1,23 +1,31 @@
 """Filtering pages by their URLs, with hand-kept rules and mined ones.
 
 Hand-kept rules name a host and a path and decide all URLs below them. For the
-others, rules are mined: Spark's FP-growth finds combinations of URL tokens that
-often occur among labelled pages, and those that nearly always go with one
-verdict become rules. A URL has at most eight tokens, so a page supports at most
+others, rules are mined. A model learned from documents of known quality judges
+what each page says; Spark's FP-growth finds combinations of URL tokens that often
+occur, and those that nearly always go with one judgement become rules. A URL has at most eight tokens, so a page supports at most
 256 combinations and the minimum support bounds the number of rules, however
 many pages there are.
 """
 
 from __future__ import annotations
 
+import html
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.workspace import cut_lineage
+from .language_id import LanguageModel, train_on
 from .text import ascii_lower
 
 BLOCK, ALLOW = "block", "allow"
 _VERDICT = "verdict="
+_MARKUP = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>")
 
 
 def url_host(url: Column) -> Column:
@@ -64,6 +72,28 @@ def url_tokens(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.array_compact(tokens))).otherwise(F.array().cast("array<string>"))
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame) -> LanguageModel | None:
+    """A model that tells wanted texts from unwanted ones, from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``)."""
+    verdict = F.when(F.col("quality") == 1, F.lit(ALLOW)).when(F.col("quality") == 0, F.lit(BLOCK))
+    return train_on(docs.select("doc_id", "text").join(labels.select("doc_id", verdict.alias("lang")), "doc_id"))
+
+
+def judge_contents(pages: DataFrame, model: LanguageModel | None, html_col: str = "html") -> DataFrame:
+    """``pages`` with ``judged`` in place of ``html_col``: the verdict on the text that a page shows, null without any."""
+    kept = pages.drop(html_col, "judged")
+    columns = kept.columns
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for source in batch[html_col]:
+                text = " ".join(html.unescape(_MARKUP.sub(" ", source or "")).split())
+                found.append(model.languages[int(model.scores(text).argmax())] if model and text else None)
+            yield batch[columns].assign(judged=pd.Series(found, index=batch.index, dtype=object))
+
+    return pages.select(*columns, html_col).mapInPandas(run, kept.withColumn("judged", F.lit("").cast("string")).schema)
+
+
 def mine_url_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8) -> DataFrame:
     """Rules ``tokens, verdict, confidence, support`` from pages with ``tokens`` and a ``verdict``."""
     baskets = labelled.filter("size(tokens) > 0 AND verdict IS NOT NULL").select(
@@ -77,6 +107,19 @@ def mine_url_rules(labelled: DataFrame, min_support: float = 0.002, min_confiden
     )
 
 
+def rules_against_default(rules: DataFrame) -> DataFrame:
+    """The blocking rules, and the allowing ones that make an exception from one of them.
+
+    Pages are allowed anyway, so a broad rule that allows must not outweigh a
+    narrower one that blocks.
+    """
+    rules = cut_lineage(rules)
+    blocking = rules.filter(F.col("verdict") == BLOCK)
+    broader = blocking.select(F.col("tokens").alias("within"))
+    exceptions = rules.filter(F.col("verdict") == ALLOW).join(broader, F.size(F.array_except("within", "tokens")) == 0, "left_semi")
+    return blocking.unionByName(exceptions)
+
+
 def judge_by_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     """``tokens, mined`` for each distinct token set: the verdict of the most reliable rule within it.
 
@@ -99,21 +142,27 @@ def judge_by_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", judged_col: str | None = None
+) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
-    Pages that a hand-kept rule covers get its verdict, and serve as the labels
-    from which rules for the others are mined. A page that no rule of either kind
-    covers is allowed, as is a null URL or one without ``://``. Other columns are
-    ignored; repeated rows are judged each.
+    Pages that a hand-kept rule covers get its verdict. Rules for the others are
+    mined from ``judged_col``, which holds verdicts on what the pages say; without
+    it, none are. The hand-kept rules are no evidence for pages beyond them. A page
+    that no rule of either kind covers is allowed, as is a null URL or one without
+    ``://``. Other columns are ignored; repeated rows are judged each.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), url_tokens(url).alias("tokens"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     rows = rows.withColumn("given", verdicts)
-    mined = mine_url_rules(rows.select("tokens", F.col("given").alias("verdict")))
-    judged = judge_by_rules(rows.filter("given IS NULL"), mined)
+    if judged_col is None:
+        judged = rows.select("tokens", F.lit(None).cast("string").alias("mined")).limit(0)
+    else:
+        mined = mine_url_rules(pages.select(url_tokens(url).alias("tokens"), F.col(judged_col).alias("verdict")))
+        judged = judge_by_rules(rows.filter("given IS NULL"), rules_against_default(mined))
     return rows.join(judged, "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("given", "mined", F.lit(ALLOW)).alias("verdict")
     )

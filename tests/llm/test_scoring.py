@@ -90,6 +90,22 @@ def test_urls(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_pages_beyond_kept_rules_are_judged_by_what_similar_pages_say(spark):
+    # Made-up documents and pages; the unwanted ones are full of marks.
+    good, junk = "the river runs by the old stone mill", "buy### now$$$ best*** deal%%%"
+    docs = frame(spark, [f"{junk if i % 2 else good} {i}" for i in range(200)])
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    urls = [("http://a.example.com/de/1", good)] * 20 + [("http://a.example.com/fr/1", good)] * 200
+    urls += [("http://deals.shop.com/fr/1", junk)] * 18 + [("http://deals.shop.com/fr/1", good)] * 2
+    rows = [(i, url, f"<html><script>var x = '$$$###'</script><p>{text}</p></html>") for i, (url, text) in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judged = url_filter.judge_contents(pages, url_filter.learn_quality(docs, labels))
+    found = url_filter.filter_urls(judged, {"example.com/de/": "block"}, judged_col="judged").collect()
+    assert {(r.host, r.path, r.verdict) for r in found} == {
+        ("a.example.com", "/de/1", "block"), ("a.example.com", "/fr/1", "allow"), ("deals.shop.com", "/fr/1", "block")
+    }
+
+
 def test_mined_rules_judge_like_a_plain_search(spark):
     rows = [(["a", "b"], "block")] * 9 + [(["a", "c"], "allow")] * 9 + [(["b", "c"], "allow")]
     labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
