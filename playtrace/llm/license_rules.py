@@ -37,14 +37,18 @@ NAMES = [
     ("gpl", "general public", "(?:gnu )?general public licen[cs]e"),
     ("gpl-2", "gpl", "gpl ?v?2(?: 0)?"),
     ("gpl-3", "gpl", "gpl ?v?3(?: 0)?"),
-    ("lgpl-2", "library general", "(?:gnu )?library general public licen[cs]e(?: version 2(?: 0)?)?"),
-    ("lgpl-2-1", "lesser general", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?2 1"),
-    ("lgpl-3", "lesser general", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("lgpl-2", "library general", "(?:gnu )?library general public licen[cs]e(?:(?: as published by the free software foundation)?(?: either)? version 2(?: 0)?)?"),
+    ("lgpl-2-1", "lesser general", "(?:gnu )?lesser general public licen[cs]e(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?2 1"),
+    ("lgpl-3", "lesser general", "(?:gnu )?lesser general public licen[cs]e(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?3(?: 0)?"),
     ("lgpl", "lesser general", "(?:gnu )?lesser general public licen[cs]e"),
-    ("lgpl", "lgpl", "lgpl(?: ?v?[23](?: [01])?)?"),
-    ("agpl-3", "affero", "(?:gnu )?affero general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("lgpl-2", "lgpl", "lgpl ?v?2(?: 0)?"),
+    ("lgpl-2-1", "lgpl", "lgpl ?v?2 1"),
+    ("lgpl-3", "lgpl", "lgpl ?v?3(?: 0)?"),
+    ("lgpl", "lgpl", "lgpl"),
+    ("agpl-3", "affero", "(?:gnu )?affero general public licen[cs]e(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e"),
-    ("agpl", "agpl", "agpl(?: ?v?3(?: 0)?)?"),
+    ("agpl-3", "agpl", "agpl ?v?3(?: 0)?"),
+    ("agpl", "agpl", "agpl"),
     ("gfdl", "free documentation", "(?:gnu )?free documentation licen[cs]e(?: version 1 [123])?"),
     ("mpl-1", "mozilla", "mozilla public licen[cs]e(?: version| v)? ?1(?: [01])?"),
     ("mpl-2", "mozilla", "mozilla public licen[cs]e(?: version| v)? ?2(?: 0)?"),
@@ -114,6 +118,38 @@ FORMS = [
     (2, "{name}"),
 ]
 
+#: Label and SPDX identifier, where no name above is the identifier.
+SPDX = [
+    ("mit", "mit"), ("mit-0", "mit 0"), ("x11", "x11"), ("isc", "isc"), ("apache-1", "apache 1 [01]"), ("apache-2", "apache 2 0"),
+    ("bsd-0", "0bsd"), ("bsd-2", "bsd 2 clause"), ("bsd-3", "bsd 3 clause"), ("bsd-4", "bsd 4 clause"),
+    ("gpl-1", "gpl 1 0(?: only| or later)?"), ("gpl-2", "gpl 2 0(?: only| or later)?"), ("gpl-3", "gpl 3 0(?: only| or later)?"),
+    ("lgpl-2", "lgpl 2 0(?: only| or later)?"), ("lgpl-2-1", "lgpl 2 1(?: only| or later)?"), ("lgpl-3", "lgpl 3 0(?: only| or later)?"),
+    ("agpl-3", "agpl 3 0(?: only| or later)?"), ("gfdl", "gfdl 1 [123](?: only| or later)?"),
+    ("mpl-1", "mpl 1 [01]"), ("mpl-2", "mpl 2 0"), ("epl-1", "epl 1 0"), ("epl-2", "epl 2 0"), ("eupl", "eupl 1 [012]"),
+    ("cddl", "cddl 1 [01]"), ("cpl", "cpl 1 0"), ("cpal", "cpal 1 0"), ("artistic-1", "artistic 1 0"), ("artistic-2", "artistic 2 0"),
+    ("zlib", "zlib"), ("libpng", "libpng(?: 2 0)?"), ("boost", "bsl 1 0"), ("python", "(?:psf|python) 2 0"), ("php", "php 3 01?"),
+    ("ruby", "ruby"), ("openssl", "openssl"), ("postgresql", "postgresql"), ("beerware", "beerware"), ("ms-pl", "ms pl"), ("ms-rl", "ms rl"),
+    ("osl", "osl [123] [01]"), ("afl", "afl [123] [012]"), ("ecl", "ecl [12] 0"), ("ofl", "ofl 1 [01]"), ("odbl", "odbl 1 0"),
+    ("odc-by", "odc by 1 0"), ("pddl", "pddl 1 0"), ("ogl", "ogl uk [123] 0"), ("cecill", "cecill [12] [01]"), ("mulan", "mulanpsl [12] 0"),
+    ("ncsa", "ncsa"), ("w3c", "w3c"), ("qpl", "qpl 1 0"), ("sspl", "sspl 1 0"), ("busl", "busl 1 1"), ("elastic", "elastic 2 0"),
+]
+#: An identifier stands behind the tag, or behind another one and ``OR`` or ``AND``.
+_SPDX_FORM = "(?:spdx licen[cs]e identifier |(?<=spdx licen[cs]e identifier [a-z0-9 ]{{1,60}} (?:or|and) )){name}"
+
+#: Sentences of the licences' own texts, which often stand without a title.
+TEXTS = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost", "hereby granted", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("bsd-0", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3", "endorse or promote", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4", "advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("apache-2", "each contributor", "subject to the terms and conditions of this licen[cs]e each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("zlib", "held liable", "without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+]
+
 #: Statements that name no licence.
 STATEMENTS = [
     Rule("proprietary", 1, "all rights reserved", "all rights reserved"),
@@ -125,8 +161,11 @@ STATEMENTS = [
 
 RULES = [
     Rule(label, priority, keyword, form.format(name=name)) for label, keyword, name in NAMES for priority, form in FORMS
+] + [Rule(label, 4, "spdx", _SPDX_FORM.format(name=name)) for label, name in SPDX] + [
+    Rule(label, 3, keyword, sentence) for label, keyword, sentence in TEXTS
 ] + STATEMENTS
 
 #: Every keyword above stands only in texts that have one of these.
 GATES = ["licen", "gpl", "cc by", "cc0", "creative commons", "wtfpl", "cecill", "bsd", "clause", "perl",
-         "rights reserved", "confidential", "prohibited", "public domain", "permission"]
+         "rights reserved", "confidential", "prohibited", "public domain", "permission",
+         "redistribution and use", "advertising materials", "express or implied"]

@@ -35,6 +35,31 @@ def test_licenses(spark):
     assert got[3].n_words == 0 and got[3].first_word is None and got[3].score == 0
 
 
+def test_standard_licence_notices(spark):
+    published = "General Public License as published by the Free Software Foundation; either version"
+    notices = {
+        "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: Apache-2.0": "apache-2", "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+        "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: LGPL-2.1": "lgpl-2-1", "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+        f"under the terms of the GNU Lesser {published} 2.1 of the License": "lgpl-2-1",
+        f"under the terms of the GNU Library {published} 2 of the License": "lgpl-2",
+        f"under the terms of the GNU Affero {published} 3 of the License": "agpl-3",
+        f"under the terms of the GNU {published} 2 of the License": "gpl-2",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "bsd-0",
+    }
+    notices |= {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")": "mit",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above": "isc",
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:": "bsd",
+        "may be used to endorse or promote products derived from this software without specific prior written permission.": "bsd-3",
+        "without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+    }
+    got = {r.doc_id: r for r in scan_licenses(frame(spark, list(notices))).collect()}
+    assert {text: got[i].labels for i, text in enumerate(notices)} == notices
+    assert all(r.score >= 0.7 for r in got.values())
+
+
 def test_every_rule_has_its_keyword_and_a_gate():
     assert len(RULES) > 200
     for rule in RULES:
