@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sampling import bounded_sample
+from .sampling import sample_of_each
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
@@ -109,9 +109,9 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 12
 
 
 def train_on(rows: DataFrame, most: int = 6000) -> LanguageModel | None:
-    """Fit on a sample of about ``most`` of ``rows`` (``doc_id, text, lang``); none without any label."""
+    """Fit on a sample of about ``most`` of ``rows`` (``doc_id, text, lang``), rare languages included; none without any label."""
     labelled = rows.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sample = bounded_sample(labelled, most).toPandas().sort_values("doc_id")
+    sample = sample_of_each(labelled, "lang", most).toPandas().sort_values("doc_id")
     return train(list(sample["text"]), list(sample["lang"])) if len(sample) else None
 
 

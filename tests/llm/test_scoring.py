@@ -199,3 +199,13 @@ def test_languages(spark):
     assert [got[i].lang_pred for i in range(34)] == [lang for _, _, lang in rows[150:]] + ["und", "und", "und", "aa"]
     assert language_id.train_on(known.limit(0)) is None
     assert language_id.identify_languages(frame(spark, texts[:1]), None).first().lang_pred == "und"
+
+
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Made-up languages that differ in their syllables; one has 30 of 6,030 rows.
+    r = np.random.default_rng(3)
+    kinds = {"aa": ["ka", "ru", "mo"], "bb": ["sch", "eit", "ung"], "cc": ["eau", "ois", "ent"]}
+    say = lambda lang: " ".join("".join(r.choice(kinds[lang], 3)) for _ in range(10))
+    rows = [(i, say(lang), lang) for i, lang in enumerate(["aa", "bb"] * 3000 + ["cc"] * 30)]
+    model = language_id.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=300)
+    assert [model.languages[int(model.scores(say(lang)).argmax())] for lang in kinds] == list(kinds)
