@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 
 from ..plans.workspace import cut_lineage
 
-#: Texts in which a space precedes more white space are tokenised whole; in all others, every space begins a word.
-_LOOSE_SPACE = re.compile(r" \s")
-
 
 def _little_endian(ids: list[int]) -> bytes:
     data = array("I", ids)
@@ -51,7 +48,9 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts with a special token, or with a space before more white space, are tokenised whole; in all others, every space begins a word.
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([r" \s", *special]))
         self.most = most
         self.known: dict[str, bytes] = {}
 
@@ -60,8 +59,8 @@ class _Encoder:
         return [_little_endian(one.ids) for one in encoded]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        # What stands before the first space, or a whole text with loose spaces, goes to the tokenizer as it is.
-        words = [[text] if _LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
+        # What stands before the first space, or a text to be taken whole, goes to the tokenizer as it is.
+        words = [[text] if self.whole.search(text) else text.split(" ") for text in texts]
         heads = self.ids([w[0] for w in words])
         tails = [w[1:] for w in words]
         if len(self.known) > self.most:

@@ -16,10 +16,9 @@ from playtrace.llm.packing import pack, pack_histogram
 def test_documents_round_trip(spark):
     r = random.Random(5)
     texts = [" ".join(r.choices(["alpha", "beta,", "Gamma.\n", "1234", "naïve", "\n\nx", "<|endoftext|>"], k=r.choice([1, 5, 40, 200, 900]))) for _ in range(150)]
-    texts += [None, "", " ", "two  spaces", "a \n b", "a\u00a0 b", " lead", "trail ", "\n"] + ["same text"] * 50
+    texts += [None, "", " ", "two  spaces", "a \n b", "a\u00a0 b", " lead", "trail ", "\n", "one<|endoftext|>two", "a\n <|endoftext|> b"] + ["same text"] * 50
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for t in texts]
 
     pieces, sequences = defaultdict(list), defaultdict(list)
