@@ -1,7 +1,7 @@
 """The text operators applied to the tables of a folder.
 
 Each function takes a session and a folder with ``documents.parquet`` and, where
-needed, ``labels.parquet``, ``benchmark.parquet`` and ``pages.parquet``.
+needed, ``labels.parquet``, ``benchmark.parquet``, ``pages.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.workspace import cut_lineage
-from . import decontamination, exact_dedup, language_id, license_scan, line_dedup, near_dedup, packing, sharding, toxicity, url_filter
+from . import (
+    decontamination, exact_dedup, language_id, license_scan, line_dedup, near_dedup, packing, sharding, top_k_search, toxicity,
+    url_filter,
+)
 from .text import sha256_hex
 
 #: Hosts and folders whose pages are known to be wanted or not.
@@ -89,3 +92,9 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how much of them."""
     return decontamination.contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest scores for every hundredth vector."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return top_k_search.top_k(vectors, vectors.filter("vec_id % 100 = 0"))
