@@ -64,20 +64,20 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 12, rate: float = 8.0, precision: float = 0.98) -> LanguageModel:
-    """Fit on four fifths of the rows and calibrate on the rest (on all, if there are fewer than 50)."""
+def train(
+    runs: list[tuple[np.ndarray, np.ndarray]], labels: list[str], width: int = 16, epochs: int = 12, rate: float = 8.0, precision: float = 0.98
+) -> LanguageModel:
+    """Fit on four fifths of the rows and calibrate on the rest (on all, if there are fewer than 50).
+
+    A row is the buckets that its text uses and the share of each.
+    """
     languages = sorted(set(labels))
     target = np.array([languages.index(label) for label in labels])
     random = np.random.default_rng(11)
-    order = random.permutation(len(texts))
+    order = random.permutation(len(runs))
     held = order[: len(order) // 5] if len(order) >= 50 else order
     fit = order[len(order) // 5 :] if len(order) >= 50 else order
 
-    runs = []
-    for text in texts:
-        counts = run_counts(text)
-        at = np.flatnonzero(counts)
-        runs.append((at, (counts[at] / counts.sum()).astype(np.float32)))
     embed = random.normal(0, 0.1, (BUCKETS, width)).astype(np.float32)
     out = np.zeros((width, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -111,8 +111,26 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 12
 def train_on(rows: DataFrame, most: int = 6000) -> LanguageModel | None:
     """Fit on a sample of about ``most`` of ``rows`` (``doc_id, text, lang``), rare languages included; none without any label."""
     labelled = rows.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sample = sample_of_each(labelled, "lang", most).toPandas().sort_values("doc_id")
-    return train(list(sample["text"]), list(sample["lang"])) if len(sample) else None
+    return fit_sample(sample_of_each(labelled, "lang", most))
+
+
+def fit_sample(rows: DataFrame) -> LanguageModel | None:
+    """Fit on all of ``rows``, a sample of bounded size. Texts stay on the executors, which send at most one number a bucket."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                counts = run_counts(text)
+                at = np.flatnonzero(counts)
+                found.append((at.astype(np.int32), (counts[at] / counts.sum()).astype(np.float32)))
+            yield batch[["doc_id", "lang"]].assign(at=[at for at, _ in found], share=[share for _, share in found])
+
+    counted = rows.filter("text IS NOT NULL").select("doc_id", "lang", "text").mapInPandas(
+        count, "doc_id long, lang string, at array<int>, share array<float>"
+    ).toPandas().sort_values("doc_id")
+    runs = [(np.asarray(at), np.asarray(share, np.float32)) for at, share in zip(counted["at"], counted["share"])]
+    return train(runs, list(counted["lang"])) if runs else None
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

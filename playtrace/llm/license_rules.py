@@ -114,7 +114,7 @@ NAMES = [
 FORMS = [
     (3, "(?:licen[cs]ed|released|distributed|available|provided|published|redistributed|covered|governed|used)"
         "(?: only| freely| solely)? (?:under|by|with)(?: the)?(?: terms of)?(?: the| an| a)? {name}"),
-    (4, "spdx licen[cs]e identifier {name}"),
+    (4, "spdx licen[cs]e identifier(?: #license)? {name}"),
     (2, "{name}"),
 ]
 
@@ -133,8 +133,38 @@ SPDX = [
     ("odc-by", "odc by 1 0"), ("pddl", "pddl 1 0"), ("ogl", "ogl uk [123] 0"), ("cecill", "cecill [12] [01]"), ("mulan", "mulanpsl [12] 0"),
     ("ncsa", "ncsa"), ("w3c", "w3c"), ("qpl", "qpl 1 0"), ("sspl", "sspl 1 0"), ("busl", "busl 1 1"), ("elastic", "elastic 2 0"),
 ]
-#: An identifier stands behind the tag, or behind another one and ``OR`` or ``AND``.
-_SPDX_FORM = "(?:spdx licen[cs]e identifier |(?<=spdx licen[cs]e identifier [a-z0-9 ]{{1,60}} (?:or|and) )){name}"
+_KNOWN = "|".join(sorted([name for _, name in SPDX] + [name for _, _, name in NAMES], key=lambda name: (-len(name), name)))
+#: Identifiers behind an SPDX tag, joined by ``OR`` or ``AND`` in any number, each with its exception, if it has one.
+#: No word has a ``#``, so ``#license`` put before each identifier marks it for the rules.
+SPDX_EXPRESSION = (
+    r"( spdx licen[cs]e identifier|(?!\A)\G (?:or|and))"
+    rf" ((?:{_KNOWN})(?= )(?: with(?: [a-z0-9]+){{1,5}}? exception(?: [0-9]+ [0-9]+)?(?= ))?)"
+)
+SPDX_MARKED = "$1 #license $2"
+
+#: Forms in which texts refer to a licence by its identifier.
+SPDX_FORMS = [(4, "#license", "#license {name}"), (3, "licen", "licen[cs]ed under(?: the)? {name}"), (3, "licen", "{name} licen[cs]ed")]
+
+#: Addresses of licence texts, and identifiers that mean nothing else.
+ADDRESSES = [
+    ("mit", "opensource org", "opensource org licen[cs]es? mit"),
+    ("isc", "opensource org", "opensource org licen[cs]es? isc"),
+    ("bsd-2", "opensource org", "opensource org licen[cs]es? bsd 2 clause"),
+    ("bsd-3", "opensource org", "opensource org licen[cs]es? bsd 3 clause"),
+    ("apache-2", "apache org", "apache org licen[cs]es licen[cs]e 2 0"),
+    ("gpl-2", "gnu org", "gnu org licen[cs]es(?: old licen[cs]es)? gpl 2 0"),
+    ("gpl-3", "gnu org", "gnu org licen[cs]es gpl 3 0"),
+    ("lgpl-2-1", "gnu org", "gnu org licen[cs]es(?: old licen[cs]es)? lgpl 2 1"),
+    ("lgpl-3", "gnu org", "gnu org licen[cs]es lgpl 3 0"),
+    ("agpl-3", "gnu org", "gnu org licen[cs]es agpl 3 0"),
+    ("mpl-2", "mozilla org", "mozilla org(?: en us)? mpl 2 0"),
+    ("cc-by", "creativecommons org", "creativecommons org licen[cs]es by [1234] [05]"),
+    ("cc-by-sa", "creativecommons org", "creativecommons org licen[cs]es by sa [1234] [05]"),
+    ("cc-by-nc", "creativecommons org", "creativecommons org licen[cs]es by nc [1234] [05]"),
+    ("cc-by-nd", "creativecommons org", "creativecommons org licen[cs]es by nd [1234] [05]"),
+    ("cc0", "creativecommons org", "creativecommons org publicdomain zero 1 0"),
+    ("apache-2", "apache 2 0", "apache 2 0"),
+]
 
 #: Sentences of the licences' own texts, which often stand without a title.
 TEXTS = [
@@ -161,11 +191,16 @@ STATEMENTS = [
 
 RULES = [
     Rule(label, priority, keyword, form.format(name=name)) for label, keyword, name in NAMES for priority, form in FORMS
-] + [Rule(label, 4, "spdx", _SPDX_FORM.format(name=name)) for label, name in SPDX] + [
+] + [
+    Rule(label, priority, keyword, form.format(name=name)) for label, name in SPDX for priority, keyword, form in SPDX_FORMS
+] + [
+    Rule(label, 3, keyword, address) for label, keyword, address in ADDRESSES
+] + [
     Rule(label, 3, keyword, sentence) for label, keyword, sentence in TEXTS
 ] + STATEMENTS
 
 #: Every keyword above stands only in texts that have one of these.
 GATES = ["licen", "gpl", "cc by", "cc0", "creative commons", "wtfpl", "cecill", "bsd", "clause", "perl",
          "rights reserved", "confidential", "prohibited", "public domain", "permission",
-         "redistribution and use", "advertising materials", "express or implied"]
+         "redistribution and use", "advertising materials", "express or implied",
+         "apache 2 0", "mozilla org", "creativecommons org"]

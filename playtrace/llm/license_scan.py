@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .license_rules import GATES, RULES, Rule
+from .license_rules import GATES, RULES, SPDX_EXPRESSION, SPDX_MARKED, Rule
 from .text import word_count, word_line
 
 #: Phrases that by themselves prove a licence.
@@ -105,14 +105,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     gated = reduce(Column.__or__, [F.contains(line, F.lit(gate)) for gate in GATES])
     table = _rule_table(RULES if rules is None else rules)
-    hits = F.flatten(F.transform(F.filter(table, lambda r: F.contains(line, r["keyword"])), lambda r: _detections(line, r)))
+    marked = F.when(F.contains(line, F.lit(" spdx ")), F.regexp_replace(line, SPDX_EXPRESSION, SPDX_MARKED)).otherwise(line)
+    lines = lines.withColumn("marked", F.when(gated, marked))
+    scanned = F.col("marked")
+    hits = F.flatten(F.transform(F.filter(table, lambda r: F.contains(scanned, r["keyword"])), lambda r: _detections(scanned, r)))
     settled = lines.select(
         "doc_id", word_count(line).alias("n_words"),
         reduce(Column.__add__, [n for n, _, _ in places.values()]).alias("n_base"),
         F.least(*[first for _, first, _ in places.values()]).alias("first_word"),
         F.greatest(*[last for _, _, last in places.values()]).alias("last_word"),
         F.array_sort(base_labels).alias("base"),
-        F.when(gated, _settle(hits)).alias("found"),
+        F.when(scanned.isNotNull(), _settle(hits)).alias("found"),
     )
     certainty = F.coalesce(*[F.when(F.col("found.top") == p, F.lit(c)) for p, c in _CERTAINTY.items()], F.lit(0.0))
     return settled.select(

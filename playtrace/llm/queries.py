@@ -46,8 +46,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels; the others can test it."""
     docs = table(spark, tables_dir, "documents")
     costs = toxicity.character_model(docs)
-    labels = table(spark, tables_dir, "labels").filter(fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    learned = toxicity.learn_terms(docs.select("doc_id", "text").join(labels, "doc_id"), costs)
+    learned = toxicity.learn_from_labels(docs, table(spark, tables_dir, "labels").filter(fold("doc_id", 5) != 0), costs)
     return toxicity.score_toxicity(docs, costs, learned).withColumn("held_out", fold("doc_id", 5) == 0)
 
 

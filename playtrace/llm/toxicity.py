@@ -161,7 +161,16 @@ class ToxicTerms:
     cut: float = 0.5
 
 
-def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs: int = 3, most_terms: int = 50_000) -> ToxicTerms:
+def learn_from_labels(docs: DataFrame, labels: DataFrame, costs: np.ndarray, most: int = 20_000) -> ToxicTerms:
+    """Learn from those of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) names.
+
+    About ``most`` labels are drawn first and sent to where the texts are, so no text is moved to find its label.
+    """
+    chosen = bounded_sample(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic"), most)
+    return learn_terms(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), costs, most)
+
+
+def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs: int = 3) -> ToxicTerms:
     """Learn from ``rows`` with ``doc_id, text, toxic``, of which about ``most`` are read.
 
     A term's reliability is the share of toxic documents among those that have it,
@@ -186,9 +195,7 @@ def learn_terms(rows: DataFrame, costs: np.ndarray, most: int = 20_000, min_docs
     totals = sample.filter(~kept_back).mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
-    found = totals.filter((F.col("term") == "") | ((F.col("toxic") >= min_docs) & (F.col("toxic") > F.col("clean")))).orderBy(
-        F.col("term") != "", F.desc(F.col("toxic") / (F.col("toxic") + F.col("clean") + min_docs)), "term"
-    ).limit(most_terms + 1).collect()
+    found = totals.filter((F.col("term") == "") | ((F.col("toxic") >= min_docs) & (F.col("toxic") > F.col("clean")))).collect()
     share = next(((r["toxic"] + 0.1) / (r["toxic"] + r["clean"] + 1) for r in found if r["term"] == ""), 0.1)
     weight = 10.0
     terms = ToxicTerms(
@@ -237,10 +244,8 @@ def score_toxicity(docs: DataFrame, costs: np.ndarray, terms: ToxicTerms, id_col
 def detect_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) names and score all of ``docs``."""
     costs = character_model(docs, text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
-        labels.select("doc_id", "toxic"), "doc_id"
-    )
-    return score_toxicity(docs, costs, learn_terms(rows, costs), id_col, text_col)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return score_toxicity(docs, costs, learn_from_labels(rows, labels, costs), id_col, text_col)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.workspace import cut_lineage
-from .language_id import LanguageModel, train_on
+from .language_id import LanguageModel, fit_sample
+from .sampling import sample_of_each
 from .text import ascii_lower
 
 BLOCK, ALLOW = "block", "allow"
@@ -72,10 +73,14 @@ def url_tokens(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.array_compact(tokens))).otherwise(F.array().cast("array<string>"))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> LanguageModel | None:
-    """A model that tells wanted texts from unwanted ones, from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``)."""
+def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> LanguageModel | None:
+    """A model that tells wanted texts from unwanted ones, from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``).
+
+    About ``most`` labels are drawn first and sent to where the texts are, so no text is moved to find its label.
+    """
     verdict = F.when(F.col("quality") == 1, F.lit(ALLOW)).when(F.col("quality") == 0, F.lit(BLOCK))
-    return train_on(docs.select("doc_id", "text").join(labels.select("doc_id", verdict.alias("lang")), "doc_id"))
+    judged = labels.select("doc_id", verdict.alias("lang")).filter("lang IS NOT NULL")
+    return fit_sample(docs.select("doc_id", "text").join(F.broadcast(sample_of_each(judged, "lang", most)), "doc_id"))
 
 
 def judge_contents(pages: DataFrame, model: LanguageModel | None, html_col: str = "html") -> DataFrame:

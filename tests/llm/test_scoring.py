@@ -35,6 +35,25 @@ def test_licenses(spark):
     assert got[3].n_words == 0 and got[3].first_word is None and got[3].score == 0
 
 
+def test_licence_identifiers(spark):
+    # Made-up lines of source files and readmes.
+    chain = "SPDX-License-Identifier: MIT OR Apache-2.0 OR BSD-2-Clause OR BSD-3-Clause OR (GPL-2.0-only WITH Classpath-exception-2.0) OR ISC OR Zlib"
+    texts = {
+        "SPDX-License-Identifier: MIT\nBindings for Python, Perl and Ruby": "mit",
+        "SPDX-License-Identifier: MIT. Reads png and zlib files": "mit",
+        chain: "apache-2,bsd-2,bsd-3,gpl-2,isc,mit,zlib",
+        "or MIT and zlib under no license": "",
+        "This work is licensed under MIT": "mit",
+        "An MIT-licensed tool": "mit",
+        "License: Apache-2.0": "apache-2",
+        "see https://opensource.org/licenses/MIT": "mit",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(frame(spark, list(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_standard_licence_notices(spark):
     published = "General Public License as published by the Free Software Foundation; either version"
     notices = {
