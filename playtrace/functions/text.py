@@ -116,3 +116,9 @@ def is_calendar_time(ts_text: Column | str) -> Column:
         & (_part(t, 15, 2) < 60)
         & (_part(t, 18, 2) < 60)
     )
+
+
+def utc_day(ts_ms: Column | str) -> Column:
+    """The UTC date of a time in epoch milliseconds, whatever the session's time zone; null where no date can hold it."""
+    c = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
+    return F.date_from_unix_date(F.floor(c / 86_400_000).try_cast("int"))

@@ -8,12 +8,15 @@ team size) and the top-k of :func:`busiest_actors`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..profile import DEFAULT, Profile
-from ..functions.text import epoch_millis
+from ..functions.text import epoch_millis, is_calendar_time, utc_day
+from ..plans.workspace import cut_lineage
+from .ordered import Running, running_aggregates
 from .parse import ERR_DEPENDENT, ERR_UNEXPECTED, events_with_code, timestamp_text
+from .segments import ORDER, is_grade_boundary, mark_at
 
 DUMP_DEPENDENT = "role-dep"
 DUMP_UNEXPECTED = "role-unexp"
@@ -183,7 +186,7 @@ def newcomer_retention(events: DataFrame, profile: Profile = DEFAULT) -> DataFra
     A newcomer starts on the UTC date of the first map entry marked as a first
     one. Days run up to the latest event of any actor, quiet ones included.
     """
-    day = F.to_date(F.timestamp_millis("ts_ms"))
+    day = utc_day("ts_ms")
     starts = (
         events_with_code(events, profile.enter_code, profile).filter("is_first")
         .groupBy("role").agg(F.min(day).alias("cohort"))
@@ -203,6 +206,13 @@ def newcomer_retention(events: DataFrame, profile: Profile = DEFAULT) -> DataFra
     )
 
 
+def file_hour(log_file: Column) -> Column:
+    """Start, in epoch milliseconds, of the UTC hour that a path ending in ``/YYYY-MM-DD/HH.log`` names; else null."""
+    named = F.regexp_extract(log_file, r"/([0-9]{4}-[0-9]{2}-[0-9]{2}/(?:[01][0-9]|2[0-3]))\.log\z", 1)
+    text = F.concat(F.replace(named, F.lit("/"), F.lit(" ")), F.lit(":00:00"))
+    return F.when((named != "") & is_calendar_time(text), epoch_millis(text))
+
+
 def late_line_report(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     """How late lines arrive, for each hour of log files.
 
@@ -210,9 +220,7 @@ def late_line_report(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     own time lies before the hour that its file names, by the time between them.
     Files that name no hour share one row with a null hour.
     """
-    named = F.regexp_extract("log_file", r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2}/(?:[01][0-9]|2[0-3]))\.log$", 1)
-    hour = F.unix_millis(F.try_to_timestamp(named, F.lit("yyyy-MM-dd/HH")))
-    timed = lines.select(hour.alias("hour_ms"), timestamp_text(F.col("line"), profile).alias("ts_text")).select(
+    timed = lines.select(file_hour(F.col("log_file")).alias("hour_ms"), timestamp_text(F.col("line"), profile).alias("ts_text")).select(
         "hour_ms", F.col("ts_text").isNotNull().alias("timed"), (F.col("hour_ms") - epoch_millis("ts_text")).alias("delay")
     )
     # Delays are whole seconds and repeat, so counting them first leaves few rows for each hour to order.
@@ -234,3 +242,71 @@ def late_line_report(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
         F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_lines"),
         reaching(50).alias("median_late_ms"), reaching(99).alias("p99_late_ms"), F.max("late_by").alias("max_late_ms"),
     )
+
+
+def instance_team_history(entries: DataFrame, arrivals: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+    """When each instance became a team instance and when a later entry ended that, in order of arrival.
+
+    ``entries`` are enter events (see :func:`events_with_code`), ``arrivals`` has the
+    ``line_id`` and ``log_file`` of every line. Each task keeps only the first few
+    entries of an instance before they are put in order together, so a hub with
+    millions of entries is never sorted in one place.
+    """
+    joins, leaves = profile.team_min_entries, profile.team_max_entries + 1
+    entries = cut_lineage(entries.select("instance_id", "line_id", "slot", "ts_ms"))
+    arrival = Window.partitionBy("instance_id").orderBy("line_id", "slot")
+    turns = (
+        entries.withColumn("n", F.row_number().over(arrival)).filter(F.col("n") <= leaves)
+        .filter(F.col("n").isin(joins, leaves)).join(arrivals.select("line_id", "log_file"), "line_id")
+    )
+
+    def at(n: int, column: str) -> Column:
+        return F.max(F.when(F.col("n") == n, F.col(column)))
+
+    history = turns.groupBy("instance_id").agg(
+        at(joins, "line_id").alias("joined_line_id"), at(joins, "log_file").alias("joined_file"), at(joins, "ts_ms").alias("joined_ms"),
+        at(leaves, "line_id").alias("left_line_id"), at(leaves, "log_file").alias("left_file"), at(leaves, "ts_ms").alias("left_ms"),
+    )
+    return history.join(entries.groupBy("instance_id").agg(F.count(F.lit(1)).alias("entries")), "instance_id")
+
+
+def grade_stays(personal: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+    """``role, segment_no, mark, stay_ms``: the time from each grade boundary to the actor's next one."""
+    mark = mark_at(F.col("payload"), profile, profile.grade_mark_index)
+    boundaries = personal.filter(is_grade_boundary(profile)).select("role", *ORDER, mark.alias("mark"))
+    numbered = running_aggregates(boundaries, ["role"], ORDER, [Running("n", "sum", F.lit(1))], profile.slice_rows)
+    # A boundary opens one segment and ends the one before.
+    ends = F.array(
+        F.struct(F.col("n").alias("segment_no"), F.col("ts_ms").alias("opened"), F.lit(None).cast("long").alias("ended"), F.col("mark").alias("mark")),
+        F.struct((F.col("n") - 1).alias("segment_no"), F.lit(None).cast("long").alias("opened"), F.col("ts_ms").alias("ended"), F.lit(None).cast("string").alias("mark")),
+    )
+    return numbered.select("role", F.inline(ends)).groupBy("role", "segment_no").agg(
+        F.max("mark").alias("mark"), (F.max("ended") - F.max("opened")).alias("stay_ms")
+    ).filter("stay_ms IS NOT NULL")
+
+
+def grade_pacing(stays: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+    """Per grade mark: segments, actors, and the median, 90th percentile and longest stay, all exact.
+
+    Equal stays are counted first, and the counts are summed along the stays slice
+    by slice, so a grade that everyone passes is not ordered in one task.
+    """
+    key = ["unmarked", "known_mark"]
+    stays = cut_lineage(stays.select(
+        F.col("mark").isNull().alias("unmarked"), F.coalesce("mark", F.lit("")).alias("known_mark"), "role", "stay_ms"
+    ))
+    counted = stays.groupBy(*key, "stay_ms").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_aggregates(
+        counted, key, ["stay_ms"], [Running("reached", "sum", F.col("n"), total="all")], profile.slice_rows, ts_col="stay_ms"
+    )
+
+    def reaching(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("reached") >= percent * F.col("all"), F.col("stay_ms")))
+
+    spread = ranked.groupBy(*key).agg(
+        F.sum("n").alias("segments"), reaching(50).alias("median_ms"), reaching(90).alias("p90_ms"), F.max("stay_ms").alias("max_ms")
+    )
+    actors = stays.groupBy(*key).agg(F.count_distinct("role").alias("actors"))
+    return spread.join(actors, key).select(
+        F.when(~F.col("unmarked"), F.col("known_mark")).alias("mark"), "segments", "actors", "median_ms", "p90_ms", "max_ms"
+    )

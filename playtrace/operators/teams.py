@@ -9,7 +9,7 @@ an interval is team play, every other event personal play.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import last_field
@@ -134,3 +134,34 @@ def split_streams(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(personal, team)``: the events outside and inside their actor's team intervals."""
     cols = [c for c in tagged.columns if c != "is_team"]
     return tagged.filter(~F.col("is_team")).select(*cols), tagged.filter(F.col("is_team")).select(*cols)
+
+
+def instance_stays(transitions: DataFrame) -> DataFrame:
+    """``instance_id, role, start_ms, end_ms``: from an actor's enter to the next leave of the same instance.
+
+    Further enters during a stay and leaves outside one have no effect; an enter
+    without a later leave gives no stay.
+    """
+    earlier = Window.partitionBy("instance_id", "role").orderBy("ts_ms", "line_id", "slot").rowsBetween(Window.unboundedPreceding, -1)
+    # Events up to and including a leave share the number of leaves before them.
+    visit = F.coalesce(F.count_if(F.col("kind") == LEAVE).over(earlier), F.lit(0))
+    return transitions.withColumn("visit", visit).groupBy("instance_id", "role", "visit").agg(
+        F.min(F.when(F.col("kind") == ENTER, F.col("ts_ms"))).alias("start_ms"),
+        F.max(F.when(F.col("kind") == LEAVE, F.col("ts_ms"))).alias("end_ms"),
+    ).filter("start_ms IS NOT NULL AND end_ms IS NOT NULL").drop("visit")
+
+
+def time_played_together(stays: DataFrame) -> DataFrame:
+    """``role_a, role_b, instances, together_ms`` for actors who were inside a team instance at the same time.
+
+    Team instances have few enters, and a stay needs one of its own, so joining
+    the stays of each instance with one another gives few rows for each.
+    """
+    a = stays.select("instance_id", F.col("role").alias("role_a"), F.col("start_ms").alias("start_a"), F.col("end_ms").alias("end_a"))
+    b = stays.select("instance_id", F.col("role").alias("role_b"), F.col("start_ms").alias("start_b"), F.col("end_ms").alias("end_b"))
+    shared = F.least("end_a", "end_b") - F.greatest("start_a", "start_b")
+    met = a.join(b, "instance_id").filter(F.col("role_a").cast("long") < F.col("role_b").cast("long")).withColumn("shared_ms", shared)
+    return (
+        met.filter("shared_ms > 0").groupBy("role_a", "role_b", "instance_id").agg(F.sum("shared_ms").alias("shared_ms"))
+        .groupBy("role_a", "role_b").agg(F.count(F.lit(1)).alias("instances"), F.sum("shared_ms").alias("together_ms"))
+    )

@@ -25,10 +25,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..operators import reports
+from ..operators.history import first_event_ms, merge_segments, reconcile_segments
 from ..operators.parse import EVENT_COLUMNS
 from ..profile import DEFAULT, Profile
-from ..sources.sinks import Publisher, write_code_counts, write_dump, write_report, write_segments, write_table
+from ..sources.sinks import (
+    Publisher, write_code_counts, write_dump, write_report, write_segment_history, write_segments, write_table,
+)
+from ..sources.store import parse_segment_json, whole_segments
 from .chain import STREAM_PERSONAL, STREAM_TEAM, SegmentChain
+from .workspace import cut_lineage
 
 log = logging.getLogger("playtrace")
 
@@ -41,6 +46,8 @@ ALL_OUTPUTS = (PERSONAL, TEAM, CODE_COUNTS, ROLE_DEP, ROLE_UNEXP)
 REPORT_REJECTS, REPORT_SAMPLE, REPORT_STAGES = "report/reject-counts", "report/reject-sample", "report/stage-counts"
 EVENTS = "events"
 REJECTS = "rejects"
+HISTORY = "segments"
+QUARANTINE = "quarantine"
 
 
 @dataclass
@@ -120,7 +127,7 @@ def segment_log(
 def log_to_events(lines: DataFrame, lookup: DataFrame, out_root: str, profile: Profile = DEFAULT) -> DataFrame:
     """Write the event table to ``events/`` and the rejected records to ``rejects/``.
 
-    Every record lands in exactly one of the two. Returns the event table as
+    Every record lands in exactly one of the two; their counts go to ``report/``. Returns the event table as
     written; nothing is deduplicated.
     """
     spark = lines.sparkSession
@@ -129,7 +136,7 @@ def log_to_events(lines: DataFrame, lookup: DataFrame, out_root: str, profile: P
     pub = Publisher(spark, out_root)
     pub.publish(EVENTS, lambda folder: write_table(chain.events.select(*EVENT_COLUMNS), folder))
     pub.publish(REJECTS, lambda folder: write_table(chain.rejects, folder))
-    log.info("reject counts: %s", chain.reject_summary().first())
+    pub.publish(REPORT_REJECTS, lambda folder: write_report(chain.reject_summary(), folder))
     pub.close()
     return spark.read.parquet(pub.path(EVENTS))
 
@@ -144,3 +151,34 @@ def reject_audit(lines: DataFrame, lookup: DataFrame, out_root: str, profile: Pr
     _audit(chain, pub, report, profile)
     pub.close()
     return reports.reject_dump_lines(chain.records), report
+
+
+def update_history(store: DataFrame, new: DataFrame, out_root: str) -> DataFrame:
+    """Merge a run's segments with those of an earlier store into a new one under ``out_root``.
+
+    ``store`` has ``store_file, json``; it is only read. ``new`` has ``stream, role,
+    mark, seqs``. Writes ``segments/``, JSON lines in one folder per stream, and
+    ``quarantine/``, the stored lines that could not be read. Returns the merged
+    segments with their ``source``.
+    """
+    stored = whole_segments(store)
+    merged = cut_lineage(merge_segments(stored.rows, new))
+    pub = Publisher(store.sparkSession, out_root)
+    pub.publish(HISTORY, lambda folder: write_segment_history(merged, folder))
+    pub.publish(QUARANTINE, lambda folder: write_table(stored.quarantine, folder))
+    pub.close()
+    return merged
+
+
+def reconcile_store(store: DataFrame, fresh: DataFrame, out_root: str) -> DataFrame:
+    """Compare stored segments (``store_file, json``) with ``fresh`` ones.
+
+    Stored lines that cannot be read, or whose first event has no time, are
+    written to ``quarantine/`` under ``out_root``.
+    """
+    parsed = parse_segment_json(store)
+    usable = F.col("ok") & first_event_ms(F.col("seqs")).isNotNull()
+    pub = Publisher(store.sparkSession, out_root)
+    pub.publish(QUARANTINE, lambda folder: write_table(parsed.filter(~usable).select(*store.columns), folder))
+    pub.close()
+    return reconcile_segments(whole_segments(store).rows, fresh)

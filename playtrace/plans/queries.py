@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
-from ..operators import actors, graph, parse, reports, segments
+from ..operators import actors, graph, history, parse, patterns, reports, segments, teams
 from ..operators.parse import EVENT_COLUMNS, PARSED_COLUMNS
 from ..profile import DEFAULT, LITERAL_PROFILE, Profile
 from ..sources.logs import read_log_table
 from ..sources.lookup import read_lookup_table
 from ..sources.sinks import Publisher, write_code_counts, write_segments, write_table
 from ..sources.store import read_segments as read_segment_store
+from ..sources.store import whole_segments
 from . import pipeline
 from .chain import SegmentChain
 from .workspace import cut_lineage, new_run_folder
@@ -38,15 +39,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trimmed lines of ``game_log``, dealt to as many tasks as the session setting ``LOG_PARTITIONS`` says, if any."""
+def log_table(spark: SparkSession, tables_dir: str, name: str = "game_log") -> DataFrame:
+    """The trimmed lines of a log table, dealt to as many tasks as the session setting ``LOG_PARTITIONS`` says, if any."""
     partitions = spark.conf.get(LOG_PARTITIONS, None)
-    return read_log_table(spark, table_path(tables_dir, "game_log"), int(partitions) if partitions else None)
+    return read_log_table(spark, table_path(tables_dir, name), int(partitions) if partitions else None)
 
 
-def load_chain(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT) -> SegmentChain:
-    """The job's stage chain over the ``game_log`` and ``motion_lookup`` tables of a folder."""
-    lines = log_table(spark, tables_dir)
+def load_chain(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT, log: str = "game_log") -> SegmentChain:
+    """The job's stage chain over a log table and the ``motion_lookup`` table of a folder."""
+    lines = log_table(spark, tables_dir, log)
     lookup = read_lookup_table(spark, table_path(tables_dir, "motion_lookup"), profile)
     return SegmentChain(lines, lookup, profile)
 
@@ -282,11 +283,49 @@ def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_line_report(raw.select("log_file", trim_control(F.col("line")).alias("line")))
 
 
+def instance_team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    arrivals = spark.read.parquet(table_path(tables_dir, "game_log")).select("line_id", "log_file")
+    c = load_chain(spark, tables_dir)
+    return reports.instance_team_history(c.entries, arrivals, c.profile)
+
+
+def grade_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long players stay at each grade."""
+    c = load_chain(spark, tables_dir)
+    return reports.grade_pacing(reports.grade_stays(c.personal, c.profile), c.profile)
+
+
+def frequent_segment_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of event codes that at least a tenth of all grade segments share."""
+    return patterns.frequent_patterns(patterns.segment_codes(load_chain(spark, tables_dir).grade_events))
+
+
+def time_played_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which players were in team instances at the same time, and for how long."""
+    return teams.time_played_together(cut_lineage(teams.instance_stays(load_chain(spark, tables_dir).transitions)))
+
+
 def team_companion_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = load_chain(spark, tables_dir)
     return graph.companion_components(c.transitions)
 
 
+# -- the segment store --------------------------------------------------------------
+
+def segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored segments and those of the log, each once; written as a new store."""
+    store = spark.read.parquet(table_path(tables_dir, "segment_store"))
+    new = load_chain(spark, tables_dir).all_segments()
+    return pipeline.update_history(store, new, new_run_folder(spark, "segment-history"))
+
+
+def segment_store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored segments against those computed again from the log of their week, ``earlier_log``."""
+    store = spark.read.parquet(table_path(tables_dir, "segment_store"))
+    fresh = load_chain(spark, tables_dir, log="earlier_log").all_segments()
+    return pipeline.reconcile_store(store, fresh, new_run_folder(spark, "reconciliation"))
+
+
 # -- whole-job runs ---------------------------------------------------------------
 
 def _segment_log(spark: SparkSession, tables_dir: str, profile: Profile) -> DataFrame:

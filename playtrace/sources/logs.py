@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
+from ..plans.workspace import cut_lineage
+
+#: Line counts of so many splits (of 128 MB each, by default) are sent to every task; beyond it, lines are shuffled to them.
+MOST_BROADCAST_SPLITS = 5_000_000
 
 
 def spread(lines: DataFrame, column: str, partitions: int | None) -> DataFrame:
@@ -46,7 +50,11 @@ def read_log_lines(spark: SparkSession, path: str, recursive: bool = True, parti
     )
     splits = raw.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = splits.select("file", "start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    shifts = cut_lineage(
+        splits.select("file", "start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    )
+    if shifts.count() <= MOST_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)  # so that the lines stay where they are read
     numbered = raw.join(shifts, ["file", "start"]).select((F.col("at") + F.col("shift")).alias("line_id"), "value")
     return spread(numbered, "value", partitions).select("line_id", trim_control(F.col("value")).alias("line"))
 

@@ -80,6 +80,13 @@ def write_segments(segments: DataFrame, folder: str) -> None:
     segments.select("role", "mark", "seqs").write.mode("errorifexists").option("ignoreNullFields", "false").json(folder)
 
 
+def write_segment_history(segments: DataFrame, folder: str) -> None:
+    """Segment JSON lines in one folder per ``stream``."""
+    segments.select("stream", "role", "mark", "seqs").write.mode("errorifexists").option(
+        "ignoreNullFields", "false"
+    ).partitionBy("stream").json(folder)
+
+
 def write_code_counts(counts: DataFrame, folder: str) -> None:
     """One text file of ``(code,count)`` lines, most frequent first.
 

@@ -62,6 +62,23 @@ def read_segments(store: DataFrame, json_col: str = "json") -> StoredSegments:
     return StoredSegments(rows, quarantine)
 
 
+def whole_segments(store: DataFrame, json_col: str = "json") -> StoredSegments:
+    """Like :func:`read_segments`, but with one row per segment: ``stream, role, mark, seqs``.
+
+    The stream is the first folder of ``store_file``.
+    """
+    parsed = parse_segment_json(store, json_col)
+    stream = F.substring_index("store_file", "/", 1)
+    rows = parsed.filter("ok").select(stream.alias("stream"), "role", "mark", "seqs")
+    return StoredSegments(rows, parsed.filter("NOT ok").select(*store.columns))
+
+
+def read_segment_history(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a store written by :func:`playtrace.sources.sinks.write_segment_history`: ``store_file, json``."""
+    lines = spark.read.schema("json string, stream string").text(path)
+    return lines.select(F.concat("stream", F.lit("/")).alias("store_file"), "json")
+
+
 def read_segment_files(spark: SparkSession, path: str) -> StoredSegments:
     """Read a folder of stored segment JSON lines (as written by :func:`write_segments`)."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)

@@ -115,3 +115,25 @@ def test_newcomers(spark):
     df = spark.createDataFrame(events, "role string, ts_ms long, code string, payload string")
     got = sorted((r.day_no, r.newcomers, r.active, r.share) for r in newcomer_retention(df).collect())
     assert got == [(0, 2, 2, 1.0), (1, 2, 0, 0.0), (2, 2, 1, 0.5)]
+
+
+def test_days_and_hours_are_utc_in_any_session(spark, tables_small):
+    def reports_now():
+        return [sorted(map(str, getattr(queries, name)(spark, tables_small).collect())) for name in ("late_line_report", "newcomer_retention")]
+
+    expected = reports_now()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert reports_now() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_late_lines(spark):
+    lines = spark.createDataFrame([
+        ("gs/2016-03-01/10.log", "2016-03-01 10:00:00,000 on time"), ("gs/2016-03-01/10.log", "2016-03-01 09:59:00,000 late"),
+        ("2016-03-01/10.log", "2016-03-01 09:00:00,000 names no hour"), ("gs/2016-02-30/10.log", ""),
+    ], "log_file string, line string")
+    got = {r.hour_ms: tuple(r)[1:] for r in reports.late_line_report(lines).collect()}
+    assert got == {1456826400000: (2, 2, 1, 60000, 60000, 60000), None: (2, 1, 0, None, None, None)}

@@ -140,3 +140,16 @@ def test_text_lines_keep_their_order_however_files_are_split(spark, scratch):
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert [r.line for r in rows] == expected
         assert [r.line_id for r in rows] == list(range(900))
+
+
+def test_text_lines_are_numbered_where_they_are_read(spark, scratch):
+    spark.range(1000).selectExpr("concat('line ', id) AS value").repartition(4).write.text(scratch + "/log")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        lines = read_log_lines(spark, scratch + "/log")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert sorted(r.line_id for r in lines.collect()) == list(range(1000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
