@@ -114,23 +114,34 @@ def train_on(rows: DataFrame, most: int = 6000) -> LanguageModel | None:
     return fit_sample(sample_of_each(labelled, "lang", most))
 
 
+def run_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text uses and the share of each."""
+    counts = run_counts(text)
+    at = np.flatnonzero(counts).astype(np.uint16)
+    return at, (counts[at] / counts.sum()).astype(np.float32)
+
+
 def fit_sample(rows: DataFrame) -> LanguageModel | None:
-    """Fit on all of ``rows``, a sample of bounded size. Texts stay on the executors, which send at most one number a bucket."""
+    """Fit on all of ``rows``, a sample of bounded size.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A text that is longer than the number of buckets is counted where it is, and
+    only its shares are sent, so no row sends more than a bounded number of bytes.
+    """
+
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                counts = run_counts(text)
-                at = np.flatnonzero(counts)
-                found.append((at.astype(np.int32), (counts[at] / counts.sum()).astype(np.float32)))
-            yield batch[["doc_id", "lang"]].assign(at=[at for at, _ in found], share=[share for _, share in found])
+            found = [(text, None, None) if len(text) <= BUCKETS else (None, *(x.tobytes() for x in run_shares(text))) for text in batch["text"]]
+            sent = pd.DataFrame(found, columns=["text", "at", "share"], index=batch.index, dtype=object)
+            yield pd.concat([batch[["doc_id", "lang"]], sent], axis=1)
 
-    counted = rows.filter("text IS NOT NULL").select("doc_id", "lang", "text").mapInPandas(
-        count, "doc_id long, lang string, at array<int>, share array<float>"
+    sample = rows.filter("text IS NOT NULL").select("doc_id", "lang", "text").mapInPandas(
+        shorten, "doc_id long, lang string, text string, at binary, share binary"
     ).toPandas().sort_values("doc_id")
-    runs = [(np.asarray(at), np.asarray(share, np.float32)) for at, share in zip(counted["at"], counted["share"])]
-    return train(runs, list(counted["lang"])) if runs else None
+    runs = [
+        run_shares(text) if text is not None else (np.frombuffer(at, np.uint16), np.frombuffer(share, np.float32))
+        for text, at, share in zip(sample["text"], sample["at"], sample["share"])
+    ]
+    return train(runs, list(sample["lang"])) if runs else None
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -228,3 +228,11 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     rows = [(i, say(lang), lang) for i, lang in enumerate(["aa", "bb"] * 3000 + ["cc"] * 30)]
     model = language_id.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=300)
     assert [model.languages[int(model.scores(say(lang)).argmax())] for lang in kinds] == list(kinds)
+
+
+def test_long_texts_teach_as_short_ones_do(spark):
+    # Made-up words; each text is over the length from which only its counts are sent.
+    rows = [(i, ("der hund und die katze " if i % 2 else "the dog and the cat ") * 1000, "de" if i % 2 else "en") for i in range(20)]
+    model = language_id.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    plain = language_id.train([language_id.run_shares(text) for _, text, _ in rows], [lang for _, _, lang in rows])
+    assert model.languages == ["de", "en"] and (model.weights == plain.weights).all()
