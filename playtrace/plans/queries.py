@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
-from ..operators import actors, graph, history, parse, patterns, reports, segments, teams
+from ..operators import actors, graph, history, parse, patterns, reports, segments, teams, trade
 from ..operators.parse import EVENT_COLUMNS, PARSED_COLUMNS
 from ..profile import DEFAULT, LITERAL_PROFILE, Profile
 from ..sources.logs import read_log_table
@@ -310,6 +310,11 @@ def team_companion_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return graph.companion_components(c.transitions)
 
 
+def trade_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose sales lead in a circle back to them, a trace of laundered goods and money."""
+    return trade.trade_rings(trade.trade_sales(load_chain(spark, tables_dir).events))
+
+
 # -- the segment store --------------------------------------------------------------
 
 def segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
