@@ -31,9 +31,9 @@ def spread(lines: DataFrame, column: str, partitions: int | None) -> DataFrame:
     return lines.repartition(partitions).withColumn(column, here)
 
 
-def log_lines(raw: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
-    """Trim the lines of a table that already identifies each line (``line_id, line``)."""
-    return raw.select(F.col(id_col).cast("long").alias("line_id"), trim_control(F.col(line_col)).alias("line"))
+def log_lines(raw: DataFrame, id_col: str = "line_id", line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim the lines of a table that already identifies each line (``line_id, line``); the columns in ``keep`` stay too."""
+    return raw.select(F.col(id_col).cast("long").alias("line_id"), trim_control(F.col(line_col)).alias("line"), *keep)
 
 
 def read_log_lines(spark: SparkSession, path: str, recursive: bool = True, partitions: int | None = None) -> DataFrame:

@@ -31,12 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import last_field
 from ..operators import reports, teams
+from ..operators.sessions import PAUSE_MS, SPAN_SCHEMA, event_spans, join_spans
 from ..operators.parse import EVENT_COLUMNS
 from ..profile import DEFAULT, Profile
 from ..plans.chain import SegmentChain
 from ..sources.logs import log_lines
 from ..sources.sinks import Publisher, path_exists
 
+HOUR_MS = 60 * 60 * 1000
 LOG_SCHEMA = "line_id bigint, log_file string, line string"
 BATCH = "batch"
 
@@ -50,12 +52,12 @@ class StreamPaths:
 
 
 def log_stream(spark: SparkSession, source: str, schema: str = LOG_SCHEMA,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of trimmed ``line_id, line`` rows from Parquet files arriving in ``source``."""
+               max_files_per_trigger: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A stream of trimmed ``line_id, line`` rows, with the columns in ``keep``, from Parquet files arriving in ``source``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return log_lines(reader.parquet(source))
+    return log_lines(reader.parquet(source), keep=keep)
 
 
 def _run(stream: DataFrame, paths: StreamPaths, handle: Callable[[DataFrame, int], None],
@@ -233,6 +235,57 @@ def current_segments(spark: SparkSession, sink: str) -> DataFrame | None:
     return segs.join(latest, ["role", BATCH]).select("stream", "role", "segment_no", "mark", "seqs")
 
 
+# -- play sessions ----------------------------------------------------------------------
+
+def stream_play_sessions(lines: DataFrame, lookup: DataFrame, paths: StreamPaths, profile: Profile = DEFAULT,
+                         available_now: bool = True, pause_ms: int = PAUSE_MS, latest_by_ms: int = 4 * HOUR_MS) -> StreamingQuery:
+    """Follow play sessions while log files arrive in the order of the hours that they name.
+
+    ``lines`` also has each line's ``log_file``. An event is accepted if its time
+    lies within its file's hour or at most ``latest_by_ms`` before it; all others
+    go to ``<sink>/set-aside``. So once files of an hour arrive, no session can
+    grow that ended longer before it than that and a pause. Such sessions go to
+    ``<sink>/closed``. The others, a few for each active player, are written to
+    ``<sink>/open`` and joined with the next batch's events.
+    """
+    sink = paths.sink
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hours = batch.groupBy("line_id").agg(F.max(reports.file_hour(F.col("log_file"))).alias("hour_ms"))
+        events = SegmentChain(batch, lookup, profile).events.join(hours, "line_id").persist()
+        timely = F.coalesce(
+            (F.col("ts_ms") >= F.col("hour_ms") - latest_by_ms) & (F.col("ts_ms") < F.col("hour_ms") + HOUR_MS), F.lit(False))
+        _write_batch(events.filter(~timely).select(*EVENT_COLUMNS, "hour_ms"), sink, "set-aside", batch_id)
+
+        spans = event_spans(events.filter(timely), pause_ms)
+        hour = hours.agg(F.max("hour_ms").alias("hour_ms"))
+        reached = hour.first()[0]
+        if batch_id:
+            before = f"{sink}/open/{BATCH}={batch_id - 1}"
+            spans = spans.unionByName(spark.read.schema(SPAN_SCHEMA).parquet(before))
+        sessions = join_spans(spans, pause_ms).persist()
+        over = F.lit(False) if reached is None else F.col("end_ms") + pause_ms < reached - latest_by_ms
+        _write_batch(sessions.filter(over), sink, "closed", batch_id)
+        _write_batch(sessions.filter(~over), sink, "open", batch_id)
+        _write_batch(hour, sink, "reached", batch_id)  # last, as readers take it that the batch is complete
+        sessions.unpersist()
+        events.unpersist()
+
+    return _run(lines, paths, handle, available_now=available_now)
+
+
+def play_sessions(spark: SparkSession, sink: str) -> DataFrame | None:
+    """``role, start_ms, end_ms, events`` of all sessions so far; those still open end with their last event."""
+    reached = read_batches(spark, f"{sink}/reached")
+    if reached is None:
+        return None
+    newest = reached.agg(F.max(BATCH)).first()[0]
+    closed, still_open = (read_batches(spark, f"{sink}/{name}") for name in ("closed", "open"))
+    return closed.filter(F.col(BATCH) <= newest).unionByName(still_open.filter(F.col(BATCH) == newest)).select(
+        "role", "start_ms", "end_ms", "events")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to consume everything, re-raising its failure."""
     query.awaitTermination()
