@@ -4,8 +4,9 @@ A window is thirteen consecutive words of a benchmark item, or the whole of a
 shorter item. Looking up every window of every document would cost a hash for
 each word of the corpus. But a window of ``n`` words that occurs in a document
 must cover one of the document's consecutive ``(n + 1) // 2``-word pieces, so
-only those pieces are looked up among the benchmark's; documents with a match
-then have all their windows compared word for word.
+only those pieces are looked up among the benchmark's; around each
+match all windows of the document are compared word for word. Documents are cut
+into parts for that, which overlap so that no window is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(line, " ", -1), lambda word: word != "")
 
 
+#: The windows that start at so many words are built in one row.
+PART_WORDS = 4096
+
+
 def _runs(words: Column, length: Column) -> Column:
     """Every ``length`` consecutive words as ``(start, stop, words)``; none if there are fewer."""
     starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(
@@ -78,18 +83,26 @@ def find_benchmark_passages(
         )
         pieces = F.regexp_extract_all(F.ltrim("line"), F.lit(f"(?:[^ ]+ ){{{size}}}"), F.lit(0))
         found = lines.select(
-            "doc_id", F.explode(F.transform(pieces, lambda piece: F.xxhash64(F.rtrim(piece)))).alias("piece")
-        ).join(_small(known, most_broadcast_rows), "piece").select("doc_id")
+            "doc_id", F.posexplode(F.transform(pieces, lambda piece: F.xxhash64(F.rtrim(piece)))).alias("n", "piece")
+        ).join(_small(known, most_broadcast_rows), "piece").select("doc_id", (F.col("n") * size).alias("word"))
         suspects = found if suspects is None else suspects.unionByName(found)
 
     windows = cut_lineage(
         items.select("item", F.explode(_runs(F.col("words"), F.col("length"))).alias("run"))
         .groupBy(F.col("run.words").alias("words")).agg(F.collect_set("item").alias("items"))
     )
-    texts = lines.join(suspects.distinct(), "doc_id", "left_semi").select("doc_id", _words(F.col("line")).alias("words"))
+    # A window that covers a piece starts at the piece's first word or a few words before it.
+    reach = max(lengths) - 1
+    first, last = (F.floor(word / PART_WORDS).cast("int") for word in (F.greatest(F.col("word") - reach, F.lit(0)), F.col("word")))
+    suspects = suspects.groupBy("doc_id").agg(F.array_union(F.collect_set(first), F.collect_set(last)).alias("parts"))
+    texts = lines.join(suspects, "doc_id").select("doc_id", "parts", _words(F.col("line")).alias("words"))
+    parts = F.transform("parts", lambda n: F.struct(
+        (n * PART_WORDS).alias("at"), F.slice("words", n * PART_WORDS + 1, PART_WORDS + reach).alias("words")))
     runs = F.flatten(F.array(*[_runs(F.col("words"), F.lit(n)) for n in lengths]))
     return (
-        texts.select("doc_id", F.inline(runs)).join(_small(windows, most_broadcast_rows), "words")
+        texts.select("doc_id", F.inline(parts)).select("doc_id", "at", F.inline(runs))
+        .select("doc_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop")).alias("stop"), "words")
+        .join(_small(windows, most_broadcast_rows), "words")
         .groupBy("doc_id").agg(
             F.collect_set(F.struct("start", "stop")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),

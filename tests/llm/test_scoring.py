@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from playtrace.llm import language_id, toxicity, url_filter
-from playtrace.llm.decontamination import contamination, drop_contaminated
+from playtrace.llm.decontamination import contamination, drop_contaminated, find_benchmark_passages
 from playtrace.llm.license_rules import GATES, RULES
 from playtrace.llm.license_scan import scan_licenses
 
@@ -119,6 +119,17 @@ def test_contamination_equals_brute_force(spark):
     assert contamination(docs.limit(0), benchmark).count() == 0
 
 
+def test_contamination_of_a_million_words(spark):
+    lengths = range(1, 14)
+    benchmark = spark.createDataFrame([(n, " ".join(f"item{n}word{i}" for i in range(n))) for n in lengths], "item_id long, text string")
+    items = {r.item_id: r.text for r in benchmark.collect()}
+    filler, places = [f"w{i % 977}" for i in range(1_000_000)], {n: 4096 * 13 * n - n // 2 for n in lengths}
+    for n, at in places.items():
+        filler[at : at + n] = items[n].split()
+    spans = find_benchmark_passages(frame(spark, [" ".join(filler)]), benchmark).first().spans
+    assert sorted(tuple(s) for s in spans) == sorted((at, at + n) for n, at in places.items())
+
+
 def test_urls(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     urls = [
