@@ -252,14 +252,16 @@ def stream_play_sessions(lines: DataFrame, lookup: DataFrame, paths: StreamPaths
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hours = batch.groupBy("line_id").agg(F.max(reports.file_hour(F.col("log_file"))).alias("hour_ms"))
+        # Many lines share a file, so its hour is read from its name once.
+        files = batch.select("log_file").distinct().select("log_file", reports.file_hour(F.col("log_file")).alias("hour_ms")).persist()
+        hours = batch.select("line_id", "log_file").join(files, "log_file", "left").groupBy("line_id").agg(F.max("hour_ms").alias("hour_ms"))
         events = SegmentChain(batch, lookup, profile).events.join(hours, "line_id").persist()
         timely = F.coalesce(
             (F.col("ts_ms") >= F.col("hour_ms") - latest_by_ms) & (F.col("ts_ms") < F.col("hour_ms") + HOUR_MS), F.lit(False))
         _write_batch(events.filter(~timely).select(*EVENT_COLUMNS, "hour_ms"), sink, "set-aside", batch_id)
 
         spans = event_spans(events.filter(timely), pause_ms)
-        hour = hours.agg(F.max("hour_ms").alias("hour_ms"))
+        hour = files.agg(F.max("hour_ms").alias("hour_ms"))
         reached = hour.first()[0]
         if batch_id:
             before = f"{sink}/open/{BATCH}={batch_id - 1}"
@@ -271,6 +273,7 @@ def stream_play_sessions(lines: DataFrame, lookup: DataFrame, paths: StreamPaths
         _write_batch(hour, sink, "reached", batch_id)  # last, as readers take it that the batch is complete
         sessions.unpersist()
         events.unpersist()
+        files.unpersist()
 
     return _run(lines, paths, handle, available_now=available_now)
 
