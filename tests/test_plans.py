@@ -69,3 +69,9 @@ def test_stages_compile_without_fallback(spark, tables_small):
             getattr(queries, name)(spark, tables_small).write.format("noop").mode("overwrite").save()
     finally:
         spark.conf.unset("spark.sql.codegen.fallback")
+
+
+def test_filters_on_parsed_fields_do_not_parse_lines_again(spark, tables_small):
+    plan = queries.load_chain(spark, tables_small).events._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not [line for line in filters if "regexp_extract" in line]
