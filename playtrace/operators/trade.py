@@ -8,7 +8,9 @@ links between different pairs are dropped and the rest is searched again.
 
 Players are compared in a scrambled order, and what a player's own least one has
 learned is taken over at once, so that long chains of sales need few passes.
-Neighbours are never gathered: each pass is joins and grouped minimums.
+Neighbours are never gathered: each pass is joins and grouped minimums. There are
+many passes, so their joins shuffle both sides: broadcasts would send every
+pass's tables through the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +22,11 @@ from ..plans.workspace import Staging, cut_lineage
 from ..profile import DEFAULT, Profile
 
 
+def _joined(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
+    """A join that broadcasts neither side."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _scrambled(number: Column) -> Column:
     """Another long for each long, in no recognisable order; no two get the same one.
 
@@ -43,17 +50,14 @@ def _extremes(links: DataFrame, staging: Staging) -> DataFrame:
     known = staging.keep(links.select(F.inline(ends)).groupBy("node").agg(*least))
     unknown = F.lit(None).cast("long")
     while True:
-        forward = links.join(known, F.col("a") == F.col("node")).select(F.col("b").alias("node"), "before", unknown.alias("after"))
-        backward = links.join(known, F.col("b") == F.col("node")).select(F.col("a").alias("node"), unknown.alias("before"), "after")
+        forward = _joined(links, known, F.col("a") == F.col("node")).select(F.col("b").alias("node"), "before", unknown.alias("after"))
+        backward = _joined(links, known, F.col("b") == F.col("node")).select(F.col("a").alias("node"), unknown.alias("before"), "after")
         told = known.unionByName(forward).unionByName(backward).groupBy("node").agg(*least)
         leaders = known.select(F.col("node").alias("leader"), F.col("before").alias("older"), F.col("after").alias("later"))
-        told = (
-            told.join(leaders.select(F.col("leader").alias("before"), "older"), "before")
-            .join(leaders.select(F.col("leader").alias("after"), "later"), "after")
-            .select("node", F.least("before", "older").alias("before"), F.least("after", "later").alias("after"))
-        )
-        new = staging.keep(told)
-        if not new.join(known, ["node", "before", "after"], "left_anti").head(1):
+        told = _joined(told, leaders.select(F.col("leader").alias("before"), "older"), "before")
+        told = _joined(told, leaders.select(F.col("leader").alias("after"), "later"), "after")
+        new = staging.keep(told.select("node", F.least("before", "older").alias("before"), F.least("after", "later").alias("after")))
+        if not _joined(new, known, ["node", "before", "after"], "left_anti").head(1):
             return new
         known = new
 
@@ -72,10 +76,8 @@ def strongly_connected_components(links: DataFrame, a: str = "a", b: str = "b")
     found = None
     while left.head(1):
         ends = _extremes(left, staging)
-        inner = (
-            left.join(ends.select(F.col("node").alias("a"), "before", "after"), "a")
-            .join(ends.select(F.col("node").alias("b"), "before", "after"), ["b", "before", "after"])
-        )
+        inner = _joined(left, ends.select(F.col("node").alias("a"), "before", "after"), "a")
+        inner = _joined(inner, ends.select(F.col("node").alias("b"), "before", "after"), ["b", "before", "after"])
         settled = F.col("before") == F.col("after")
         inner = staging.keep(inner.select("a", "b", "before", settled.alias("settled")))
         circles = cut_lineage(inner.filter("settled").select(F.col("a").alias("node"), F.col("before").alias("leader")).distinct())
@@ -85,9 +87,9 @@ def strongly_connected_components(links: DataFrame, a: str = "a", b: str = "b")
     staging.drop_before()
     if found is None:
         return names.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    members = found.join(names, "node").select("id", "leader")
+    members = _joined(found, names, "node").select("id", "leader")
     smallest = members.groupBy("leader").agg(F.min("id").alias("component"))
-    return members.join(smallest, "leader").select(F.col("id").alias("node"), "component")
+    return _joined(members, smallest, "leader").select(F.col("id").alias("node"), "component")
 
 
 def trade_sales(events: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
@@ -112,11 +114,8 @@ def trade_rings(sales: DataFrame) -> DataFrame:
     """
     sales = cut_lineage(sales)
     rings = cut_lineage(strongly_connected_components(sales, "seller", "buyer"))
-    inside = (
-        sales.filter("seller != buyer")
-        .join(rings.select(F.col("node").alias("seller"), "component"), "seller")
-        .join(rings.select(F.col("node").alias("buyer"), "component"), ["buyer", "component"])
-    )
+    inside = _joined(sales.filter("seller != buyer"), rings.select(F.col("node").alias("seller"), "component"), "seller")
+    inside = _joined(inside, rings.select(F.col("node").alias("buyer"), "component"), ["buyer", "component"])
     none = F.lit(0).cast("long")
     sides = F.array(
         F.struct(F.col("seller").alias("node"), F.col("sales").alias("sold"), none.alias("bought")),
@@ -125,5 +124,5 @@ def trade_rings(sales: DataFrame) -> DataFrame:
     traded = inside.select("component", F.inline(sides)).groupBy("component", "node").agg(
         F.sum("sold").alias("sales"), F.sum("bought").alias("purchases"))
     sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
-    return traded.join(sizes, "component").select(
+    return _joined(traded, sizes, "component").select(
         F.col("node").cast("string").alias("role"), F.col("component").cast("string").alias("ring"), "ring_size", "sales", "purchases")

@@ -56,3 +56,9 @@ def test_rings_count_sales_within_them(spark):
         ("9", "9", 3, 1, 2): 1, ("10", "9", 3, 3, 4): 1, ("300", "9", 3, 4, 2): 1, ("1", "1", 2, 5, 1): 1, ("2", "1", 2, 1, 5): 1}
     turned = df.selectExpr("buyer AS seller", "seller AS buyer", "sales")
     assert rows(trade_rings(turned).select("role", "ring", "ring_size", "purchases", "sales")) == rows(trade_rings(df))
+
+
+def test_rings_are_found_without_broadcasts(spark):
+    found = strongly_connected_components(spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "a long, b long"))
+    assert rows(found) == {(1, 1): 1, (2, 1): 1}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
