@@ -8,9 +8,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from playtrace.llm.packing import pack, pack_histogram
+from playtrace.llm.packing import _Encoder, pack, pack_histogram
 
 
 def test_documents_round_trip(spark):
@@ -41,6 +42,16 @@ def test_documents_round_trip(spark):
     assert pack(docs.limit(0)).count() == 0
 
 
+def test_new_words_are_tokenised_together():
+    encode = _Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    sent, ids = [], encode.ids
+    encode.ids = lambda texts: sent.extend(texts) or ids(texts)
+    texts = [" ".join(f"word{n},\n" for n in range(at, at + 100)) for at in range(0, 900, 100)]
+    found = encode(pa.array(texts))
+    assert len(sent) == len(texts) + 1
+    assert found == ids(texts)
+
+
 def test_histograms_pack_tightly():
     r = np.random.default_rng(2)
     for lengths in (r.integers(1, 257, 5000), r.geometric(0.02, 5000).clip(1, 256), np.full(1000, 100), np.array([256, 1])):
