@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from playtrace.llm import language_id, toxicity, url_filter
@@ -217,6 +218,14 @@ def test_toxicity_sees_words_in_disguise(spark):
     assert found == dict.fromkeys(hidden, 1) | dict.fromkeys(harmless, 0)
 
 
+def test_term_counts_are_given_out_in_parts(costs):
+    texts = pd.DataFrame({"text": [f"common word{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(200)], "toxic": [0, 1] * 100})
+    parts = list(toxicity._count_terms(iter([texts]), costs, most=50))
+    assert len(parts) > 1 and max(map(len, parts)) < 60
+    whole = pd.concat(toxicity._count_terms(iter([texts]), costs)).set_index("term")
+    assert pd.concat(parts).groupby("term").sum().to_dict("index") == whole.to_dict("index")
+
+
 def test_languages(spark):
     # Made-up languages that differ in their syllables.
     r = np.random.default_rng(1)
