@@ -190,11 +190,14 @@ def stream_segments(lines: DataFrame, lookup: DataFrame, paths: StreamPaths, pro
     history; see the module docstring.
     """
     sink = paths.sink
+    # Micro-batches run without adaptive execution. Only parsing needs theirs; all that
+    # follows reads written tables, so it runs as the caller's session is set.
+    spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new_events = SegmentChain(batch, lookup, profile).events.persist()
-        _write_batch(new_events, sink, "events", batch_id)
+        _write_batch(SegmentChain(batch, lookup, profile).events, sink, "events", batch_id)
+        stored = read_batches(spark, f"{sink}/events")
+        all_events, new_events = stored.drop(BATCH), stored.filter(F.col(BATCH) == batch_id).drop(BATCH)
         new_entries = teams.instance_entries(new_events, profile).groupBy("instance_id").agg(
             F.count(F.lit(1)).alias("added"))
         _write_batch(new_entries, sink, "entry-deltas", batch_id)
@@ -206,21 +209,18 @@ def stream_segments(lines: DataFrame, lookup: DataFrame, paths: StreamPaths, pro
         )
         low, high = profile.team_min_entries, profile.team_max_entries
         flipped = totals.filter(F.col("before").between(low, high) != F.col("after").between(low, high))
-        all_events = read_batches(spark, f"{sink}/events").drop(BATCH)
         moves = all_events.filter(F.col("code").isin(profile.enter_code, profile.leave_code)).select(
             "role", last_field("payload", profile.field_separator).alias("instance_id"))
         touched = moves.join(flipped.select("instance_id"), "instance_id", "left_semi").select("role")
-        affected = new_events.select("role").union(touched).distinct().persist()
+        _write_batch(new_events.select("role").union(touched).distinct(), sink, "affected", batch_id)
+        affected = spark.read.schema("role string").parquet(f"{sink}/affected/{BATCH}={batch_id}")
 
         history = all_events.join(affected, "role", "left_semi")
         instances = totals.filter(F.col("after").between(low, high)).select(
             "instance_id", F.col("after").alias("entries"))
         chain = SegmentChain.from_events(history, instances, profile)
-        segs = chain.all_segments()
-        _write_batch(segs, sink, "segments", batch_id)
-        _write_batch(affected, sink, "recomputed", batch_id)
-        affected.unpersist()
-        new_events.unpersist()
+        _write_batch(chain.all_segments(), sink, "segments", batch_id)
+        _write_batch(affected, sink, "recomputed", batch_id)  # last, as readers take it that the segments are complete
 
     return _run(lines, paths, handle, available_now=available_now)
 
