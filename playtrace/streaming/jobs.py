@@ -8,9 +8,10 @@ resumes where it stopped.
 Sinks are written per micro-batch into ``batch=<id>`` folders, each published
 atomically and skipped when it already exists. A batch replayed after a restart
 therefore never doubles rows, and readers only ever see whole batches.
-Aggregates (code counts, reject counts, instance entries) live in Spark's state
-store and are emitted in update mode; their counts only grow, so the current
-value of a key is the largest one written.
+Code counts and reject counts live in Spark's state store and are emitted in
+update mode; their counts only grow, so the current value of a key is the
+largest one written. Instances are too many for that: each batch writes how many
+entries it adds to each of its instances, and readers add these up.
 
 Segments depend on an actor's whole history and on the team status of the
 instances it visited, which late lines can change. Each batch therefore
@@ -156,10 +157,16 @@ def stream_reject_summary(lines: DataFrame, lookup: DataFrame, paths: StreamPath
 
 def stream_instance_entries(lines: DataFrame, lookup: DataFrame, paths: StreamPaths, profile: Profile = DEFAULT,
                             available_now: bool = True) -> StreamingQuery:
-    """Running enter counts per instance."""
-    chain = SegmentChain(lines, lookup, profile)
-    entries = chain.entries.groupBy("instance_id").agg(F.count(F.lit(1)).alias("entries"))
-    return _stream_updates(entries, paths, "instance-entries", available_now)
+    """Enter counts per instance, added up over batches by :func:`current_team_instances`."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_added_entries(SegmentChain(batch, lookup, profile).entries), paths.sink, "entry-deltas", batch_id)
+
+    return _run(lines, paths, handle, available_now=available_now)
+
+
+def _added_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("instance_id").agg(F.count(F.lit(1)).alias("added"))
 
 
 def latest_counts(spark: SparkSession, sink: str, name: str, keys: list[str], values: list[str]) -> DataFrame | None:
@@ -173,9 +180,10 @@ def latest_counts(spark: SparkSession, sink: str, name: str, keys: list[str], va
 
 
 def current_team_instances(spark: SparkSession, sink: str, profile: Profile = DEFAULT) -> DataFrame | None:
-    entries = latest_counts(spark, sink, "instance-entries", ["instance_id"], ["entries"])
-    if entries is None:
+    deltas = read_batches(spark, f"{sink}/entry-deltas")
+    if deltas is None:
         return None
+    entries = deltas.groupBy("instance_id").agg(F.sum("added").alias("entries"))
     return entries.filter(F.col("entries").between(profile.team_min_entries, profile.team_max_entries))
 
 
@@ -198,9 +206,7 @@ def stream_segments(lines: DataFrame, lookup: DataFrame, paths: StreamPaths, pro
         _write_batch(SegmentChain(batch, lookup, profile).events, sink, "events", batch_id)
         stored = read_batches(spark, f"{sink}/events")
         all_events, new_events = stored.drop(BATCH), stored.filter(F.col(BATCH) == batch_id).drop(BATCH)
-        new_entries = teams.instance_entries(new_events, profile).groupBy("instance_id").agg(
-            F.count(F.lit(1)).alias("added"))
-        _write_batch(new_entries, sink, "entry-deltas", batch_id)
+        _write_batch(_added_entries(teams.instance_entries(new_events, profile)), sink, "entry-deltas", batch_id)
 
         deltas = read_batches(spark, f"{sink}/entry-deltas")
         totals = deltas.groupBy("instance_id").agg(
