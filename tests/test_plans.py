@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrace.plans import queries
+from playtrace.profile import DEFAULT
 from playtrace.sources.logs import read_log_table
 
+from .helpers import chain_from_lines
+
 CHECKED = ["validate_actors", "code_counts", "tag_team_scope", "grade_segments", "team_segments",
            "team_rosters", "busiest_actors", "actor_timelines", "read_segments"]
 
@@ -75,3 +78,12 @@ def test_filters_on_parsed_fields_do_not_parse_lines_again(spark, tables_small):
     plan = queries.load_chain(spark, tables_small).events._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter " in line]
     assert filters and not [line for line in filters if "regexp_extract" in line]
+
+
+def test_materialised_events_are_not_derived_again(spark):
+    """The log line is made up for the test."""
+    line = "2016-03-01 10:00:00 INFO|PLAYER|[5300300]1000001,,x"
+    chain = chain_from_lines(spark, [line, ""], [("5300300", 0)], DEFAULT).materialize()
+    plan = chain.events._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" not in plan and "Project" not in plan
+    assert [(e.role, e.payload) for e in chain.events.collect()] == [("1000001", "1000001,,x")]
